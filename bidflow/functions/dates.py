@@ -39,7 +39,8 @@ def hour_text(bid_hour: Column | str) -> Column:
     """``yyyy-MM-dd HH:00`` text of an hour count (NULL stays NULL)."""
     bid_hour = _col(bid_hour)
     day = F.date_from_unix_date(F.floor(bid_hour / 24).cast("int"))
-    return F.format_string("%s %02d:00", day.cast("string"), F.pmod(bid_hour, F.lit(24)).cast("int"))
+    text = F.format_string("%s %02d:00", day.cast("string"), F.pmod(bid_hour, F.lit(24)).cast("int"))
+    return F.when(bid_hour.isNotNull(), text)
 
 
 def day_text(bid_hour: Column | str) -> Column:
