@@ -24,23 +24,26 @@ def parse_bid_hour(text: Column | str) -> Column:
 
     Valid means the whole text matches the pattern and names a real calendar
     hour 0-23; no time zone applies, so skipped daylight-saving hours are kept.
+    Fields are cut with ``substring_index`` (byte operations, no regex and no
+    array), a text that does not match gives a NULL year, and an impossible
+    hour or date (hour 24, 30 February) a NULL timestamp.  The expression is
+    cheap even where Catalyst copies it into a filter, which evaluates it
+    without sharing subexpressions.
     """
     text = _col(text)
-    parts = F.split(text, "-")
-    hour = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    month = F.get(parts, 2).try_cast("int")
-    year = F.get(parts, 3).try_cast("int")
+    hour = F.substring_index(text, "-", 1).try_cast("int")
+    day = F.substring_index(F.substring_index(text, "-", 2), "-", -1).try_cast("int")
+    month = F.substring_index(F.substring_index(text, "-", 3), "-", -1).try_cast("int")
+    year = F.when(text.rlike(HOUR_TEXT_PATTERN), F.substring_index(text, "-", -1).try_cast("int"))
     stamp = F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0))
-    return F.when(text.rlike(HOUR_TEXT_PATTERN) & (hour < 24), F.unix_date(stamp.cast("date")).cast("long") * 24 + hour)
+    return F.unix_date(stamp.cast("date")).cast("long") * 24 + hour
 
 
 def hour_text(bid_hour: Column | str) -> Column:
     """``yyyy-MM-dd HH:00`` text of an hour count (NULL stays NULL)."""
     bid_hour = _col(bid_hour)
-    day = F.date_from_unix_date(F.floor(bid_hour / 24).cast("int"))
-    text = F.format_string("%s %02d:00", day.cast("string"), F.pmod(bid_hour, F.lit(24)).cast("int"))
-    return F.when(bid_hour.isNotNull(), text)
+    day = F.date_from_unix_date(F.floor(bid_hour / 24).cast("int")).cast("string")
+    return F.concat(day, F.lit(" "), F.lpad(F.pmod(bid_hour, F.lit(24)).cast("string"), 2, "0"), F.lit(":00"))
 
 
 def day_text(bid_hour: Column | str) -> Column:

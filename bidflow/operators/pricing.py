@@ -75,15 +75,21 @@ def converted_bids(
     markets: tuple[str, ...] = TARGET_MARKETS,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Converted target-market bids keyed by hour: the ``keep`` columns, motelId, bid_hour, losa, price_eur.
+    """Converted target-market bids keyed by hour.
 
-    ``keep_unrated`` keeps valid prices of hours without a usable rate, with a
-    NULL price; ``keep_null_marker`` treats rows with a NULL HU as priced.
+    Columns: the ``keep`` columns, motelId, bid_hour, bid_time, losa,
+    price_eur.  ``keep_unrated`` keeps valid prices of hours without a usable
+    rate, with a NULL price; ``keep_null_marker`` treats rows with a NULL HU
+    as priced.  Unused columns are pruned by Catalyst.
     """
     hourly = hourly_bids(bids, markets, keep_null_marker, keep).where(any_valid_price(markets))
     joined = hourly.join(usable_rates(rates, currency), "bid_hour", "left" if keep_unrated else "inner")
-    long = unpivot_markets(joined, [*keep, "motelId", "bid_hour", "rate"], markets)
-    return long.select(*keep, "motelId", "bid_hour", "losa", convert_price("price_usd", "rate", factor).alias("price_eur"))
+    if keep_unrated:
+        joined = joined.withColumn("bid_time", F.coalesce(F.col("bid_time"), hour_text("bid_hour")))
+    long = unpivot_markets(joined, [*keep, "motelId", "bid_hour", "bid_time", "rate"], markets)
+    return long.select(
+        *keep, "motelId", "bid_hour", "bid_time", "losa", convert_price("price_usd", "rate", factor).alias("price_eur")
+    )
 
 
 def eur_bids(
@@ -101,14 +107,14 @@ def eur_bids(
     repeat.  ``price_eur`` is DECIMAL(29,3), rounded half to even.
     """
     converted = converted_bids(bids, rates, currency, factor, keep_null_marker, keep_unrated)
-    return converted.select("motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_eur")
+    return converted.select("motelId", "bid_time", "losa", "price_eur")
 
 
 def bids_in_currency(bids: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
     """Valid target-market bids converted to another currency of the rate file."""
     converted = converted_bids(bids, rates, currency)
     return converted.select(
-        "motelId", hour_text("bid_hour").alias("bid_time"), "losa", F.lit(currency).alias("currency"),
+        "motelId", "bid_time", "losa", F.lit(currency).alias("currency"),
         F.col("price_eur").alias("price_local"),
     )
 
@@ -119,7 +125,7 @@ def wide_eur_bids(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CUR
     joined = hourly.join(usable_rates(rates, currency), "bid_hour")
     return joined.select(
         "motelId",
-        hour_text("bid_hour").alias("bid_time"),
+        "bid_time",
         *[convert_price(m, "rate").alias(f"{m.lower()}_eur") for m in TARGET_MARKETS],
     )
 
@@ -166,7 +172,7 @@ def asof_eur_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, curren
     grid = (
         spark.range(lo, hi + 1)
         .withColumnRenamed("id", "bid_hour")
-        .join(usable, "bid_hour", "left")
+        .join(usable.select("bid_hour", "rate"), "bid_hour", "left")
         .select(
             "bid_hour",
             F.last(F.when(F.col("rate").isNotNull(), F.col("bid_hour")), ignorenulls=True).over(order).alias("grid_rate_hour"),
@@ -199,9 +205,9 @@ def bids_without_rate(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT
     """
     hourly = hourly_bids(bids).where(any_valid_price())
     joined = hourly.join(hourly_rate_values(rates, currency), "bid_hour", "left").where(
-        F.col("value_count").isNull() | (F.col("value_count") != 1)
+        F.col("conflict").isNull() | F.col("conflict")
     )
-    status = F.when(F.col("value_count") >= 2, F.lit("conflict")).otherwise(F.lit("missing"))
+    status = F.when(F.col("conflict"), F.lit("conflict")).otherwise(F.lit("missing"))
     long = unpivot_markets(joined.withColumn("rate_status", status), ["motelId", "bid_hour", "rate_status"])
     return long.select("motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_usd", "rate_status")
 
@@ -225,7 +231,7 @@ def price_triple_counts(bids: DataFrame) -> DataFrame:
 
 def price_triple_rate_counts(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Priced rows with a usable hourly rate, counted per raw price triple and rate."""
-    joined = hourly_bids(bids).join(usable_rates(rates, currency), "bid_hour")
+    joined = hourly_bids(bids).join(usable_rates(rates, currency).select("bid_hour", "rate"), "bid_hour")
     return joined.groupBy(*TARGET_MARKETS, "rate").agg(F.count(F.lit(1)).alias("bid_count"))
 
 

@@ -34,27 +34,34 @@ def rate_candidates(rates: DataFrame, currency: str | None = DEFAULT_CURRENCY) -
 
 
 def hourly_rate_values(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """Per hour of one currency: value_count distinct numeric values, and the value when single.
+    """Per hour of one currency: whether its numeric values conflict, and the value when single.
 
-    Equal numbers in other text ('0.9045', '0.90450') are one value; an hour
-    with two values is a conflict and has no usable rate.
+    Equal numbers in other text ('0.9045', '0.90450') are one value.  An hour
+    has exactly one value when its least and greatest values are equal, so a
+    single min/max aggregate (one shuffle) decides it; a conflict hour has no
+    usable rate.  Columns: bid_hour, conflict, rate.
     """
     return (
         rate_candidates(rates, currency)
         .groupBy("bid_hour")
-        .agg(F.count_distinct("rate").alias("value_count"), F.min("rate").alias("min_rate"))
-        .select("bid_hour", "value_count", F.when(F.col("value_count") == 1, F.col("min_rate")).alias("rate"))
+        .agg(F.min("rate").alias("lo"), F.max("rate").alias("hi"))
+        .select("bid_hour", (F.col("lo") != F.col("hi")).alias("conflict"), F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("rate"))
     )
 
 
 def usable_rates(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """One row per hour with exactly one rate value: bid_hour, rate."""
-    return hourly_rate_values(rates, currency).where(F.col("value_count") == 1).select("bid_hour", "rate")
+    """One row per hour with exactly one rate value: bid_hour, rate and the hour's text bid_time.
+
+    The text is formatted here, once per hour, so that a join with the bids
+    carries it to every bid instead of formatting it per bid.
+    """
+    usable = hourly_rate_values(rates, currency).where(~F.col("conflict"))
+    return usable.select("bid_hour", "rate", hour_text("bid_hour").alias("bid_time"))
 
 
 def rate_table(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """The hourly USD rate mapping as text hours: bid_time, rate."""
-    return usable_rates(rates, currency).select(hour_text("bid_hour").alias("bid_time"), "rate")
+    return usable_rates(rates, currency).select("bid_time", "rate")
 
 
 def rate_report(rates: DataFrame, factor: float = RATE_REPORT_FACTOR) -> DataFrame:
@@ -102,13 +109,13 @@ def rate_gaps(spark: SparkSession, rates: DataFrame, currency: str = DEFAULT_CUR
     bounds pass through the driver.
     """
     hourly = hourly_rate_values(rates, currency)
-    usable = hourly.where(F.col("value_count") == 1)
+    usable = hourly.where(~F.col("conflict"))
     bounds = usable.agg(F.min("bid_hour").alias("lo"), F.max("bid_hour").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "bid_time string, gap_status string")
     grid = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "bid_hour")
     gaps = grid.join(usable.select("bid_hour"), "bid_hour", "left_anti").join(hourly, "bid_hour", "left")
-    status = F.when(F.col("value_count") >= 2, F.lit("conflict")).otherwise(F.lit("missing"))
+    status = F.when(F.col("conflict"), F.lit("conflict")).otherwise(F.lit("missing"))
     return gaps.select(hour_text("bid_hour").alias("bid_time"), status.alias("gap_status"))
 
 
@@ -121,7 +128,7 @@ def rate_hourly_change(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> Da
     usable = usable_rates(rates, currency)
     order = Window.orderBy("bid_hour")
     return usable.select(
-        hour_text("bid_hour").alias("bid_time"),
+        "bid_time",
         "rate",
         hour_text(F.lag("bid_hour").over(order)).alias("prev_time"),
         F.lag("rate").over(order).alias("prev_rate"),

@@ -16,7 +16,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.functions.dates import hour_text
 from bidflow.operators.motels import enrich
 from bidflow.operators.pricing import converted_bids, eur_bids
 from bidflow.operators.quality import erroneous_counts
@@ -43,7 +42,7 @@ def _require_new(spark: SparkSession, *paths: str) -> None:
 def enriched_from_bids(bids: DataFrame, rates: DataFrame, motels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Converted target-market bids of known motels with their names (``keep`` columns first)."""
     converted = converted_bids(bids, rates, keep=keep)
-    eur = converted.select(*keep, "motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_eur")
+    eur = converted.select(*keep, "motelId", "bid_time", "losa", "price_eur")
     return enrich(eur, motels).select(*keep, "motelId", "motelName", "bid_time", "losa", "price_eur")
 
 
