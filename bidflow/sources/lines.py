@@ -52,13 +52,16 @@ def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     return cleaned.withColumn("_fields", F.split(F.col("_line"), ",", -1))
 
 
-def is_data_line(line: Column = F.col("_line"), fields: Column = F.col("_fields")) -> Column:
-    """Neither blank nor a header line."""
+def is_data_line(line: Column | None = None, fields: Column | None = None) -> Column:
+    """Neither blank nor a header line (defaults: the ``_line`` and ``_fields`` columns)."""
+    line = F.col("_line") if line is None else line
+    fields = F.col("_fields") if fields is None else fields
     return (line != "") & (F.get(fields, 0) != HEADER_FIRST_FIELD)
 
 
-def bind_fields(fields: Column = F.col("_fields")) -> list[Column]:
-    """The eighteen bid columns bound by position from a field array."""
+def bind_fields(fields: Column | None = None) -> list[Column]:
+    """The eighteen bid columns bound by position from a field array (default ``_fields``)."""
+    fields = F.col("_fields") if fields is None else fields
     cols = [
         _text_field(F.get(fields, 0)).alias("motelId"),
         _text_field(F.get(fields, 1)).alias("bidDate"),
@@ -80,8 +83,10 @@ def _bad_price_field(field: Column) -> Column:
     return (unquoted != "") & ~strip_space(unquoted).rlike(PRICE_TEXT)
 
 
-def quarantine_reason(line: Column = F.col("_line"), fields: Column = F.col("_fields")) -> Column:
+def quarantine_reason(line: Column | None = None, fields: Column | None = None) -> Column:
     """First reason why a cleaned line is not a clean data line, else NULL."""
+    line = F.col("_line") if line is None else line
+    fields = F.col("_fields") if fields is None else fields
     count = F.size(fields)
     third = F.get(fields, 2)
     prices = F.slice(fields, 4, FIELD_COUNT - 3)
