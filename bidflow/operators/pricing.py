@@ -47,10 +47,17 @@ def any_valid_price(markets: tuple[str, ...] = TARGET_MARKETS) -> Column:
 def hourly_bids(
     bids: DataFrame, markets: tuple[str, ...] = TARGET_MARKETS, keep_null_marker: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Priced rows with a valid hour: the ``keep`` columns, motelId, bid_hour and the market prices."""
+    """Priced rows with a valid hour: the ``keep`` columns, motelId, bid_hour and the market prices.
+
+    The HU test is pushed into the scan.  The hour is parsed inside a
+    generator (``inline`` of a one-record array) so that it is parsed once per
+    row: filters on ``bid_hour``, including the not-NULL filter Catalyst
+    infers for the rate join, stay above it instead of repeating the parse.
+    """
+    record = F.struct(*[F.col(c) for c in keep], F.col("motelId"), parse_bid_hour("bidDate").alias("bid_hour"), *[F.col(m) for m in markets])
     return (
         bids.where(is_priced("HU", keep_null_marker=keep_null_marker))
-        .select(*keep, "motelId", parse_bid_hour("bidDate").alias("bid_hour"), *markets)
+        .select(F.inline(F.array(record)))
         .where(F.col("bid_hour").isNotNull())
     )
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import parse_bid_hour
-from bidflow.functions.numbers import PRICE_TEXT, parse_price_text, strip_space
 from bidflow.schemas import BID_FIELDS, ERROR_MARKER, MARKETS
 
 BOM = "\ufeff"
@@ -35,15 +34,23 @@ def clean_line(value: Column | str = "value") -> Column:
     return F.regexp_replace(F.regexp_replace(value, "\r$", ""), f"^{BOM}", "")
 
 
+# A price field: optional wrapping quotes (the closing one must match the
+# opening one), surrounding white space, then a decimal, NaN or Infinity.
+QUOTED_PRICE = r'^("?)\s*([+-]?(?:\d+\.?\d*|\.\d+|NaN|Infinity))\s*\1$'
+
+
 def unquote(field: Column) -> Column:
     """Drop the double quotes of a field wholly wrapped in them."""
-    wrapped = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    return F.when(wrapped, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+    return F.regexp_replace(field, r'^"(.*)"$', "$1")
 
 
 def _text_field(field: Column) -> Column:
-    field = unquote(field)
-    return F.when(field != "", field)
+    return F.nullif(unquote(field), F.lit(""))
+
+
+def price_field(field: Column) -> Column:
+    """The double a (possibly quoted) price field spells, else NULL; one regular expression per field."""
+    return F.regexp_extract(field, QUOTED_PRICE, 2).try_cast("double")
 
 
 def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -68,19 +75,25 @@ def bind_fields(fields: Column | None = None) -> list[Column]:
         _text_field(F.get(fields, 2)).alias("HU"),
     ]
     for i, market in enumerate(MARKETS[1:], start=3):
-        cols.append(parse_price_text(unquote(F.get(fields, i))).alias(market))
+        cols.append(price_field(F.get(fields, i)).alias(market))
     return cols
 
 
 def parse_bid_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """One bid row per data line, with the identifying columns in ``keep`` first."""
+    """One bid row per data line, with the identifying columns in ``keep`` first.
+
+    The parsed record comes out of a generator (``inline`` of a one-record
+    array), so each field is parsed exactly once per line: Catalyst cannot push
+    later filters on parsed fields (valid hour, valid price) below it, where
+    they would repeat the whole parse inside the filter.
+    """
     parsed = with_fields(lines).where(is_data_line())
-    return parsed.select(*[F.col(c) for c in keep], *bind_fields())
+    record = F.struct(*[F.col(c) for c in keep], *bind_fields())
+    return parsed.select(F.inline(F.array(record)))
 
 
 def _bad_price_field(field: Column) -> Column:
-    unquoted = unquote(field)
-    return (unquoted != "") & ~strip_space(unquoted).rlike(PRICE_TEXT)
+    return (unquote(field) != "") & ~field.rlike(QUOTED_PRICE)
 
 
 def quarantine_reason(line: Column | None = None, fields: Column | None = None) -> Column:

@@ -27,6 +27,21 @@ _SCHEMAS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the session has task slots.
+
+    Files that cannot be split (one row group, one compressed file) would
+    otherwise leave all parsing and conversion to a single task.  A large
+    input already has more partitions than slots and is returned unchanged,
+    so this never adds a shuffle to a big scan.  Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read one input with a fixed schema: ``parquet`` binds by name, ``csv`` by position."""
     if fmt == "parquet":
@@ -38,7 +53,7 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
 
 def read_bids(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw bids: motelId, bidDate, HU (text) and fifteen double prices."""
-    return read_table(spark, path, BID_SCHEMA, fmt)
+    return spread(read_table(spark, path, BID_SCHEMA, fmt))
 
 
 def read_rates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -56,7 +71,7 @@ def read_motels(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A table of landed lines: file_name, file_modified, line_no, value."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
 
 
 @dataclass(frozen=True)
@@ -78,7 +93,7 @@ class Tables:
 
     @property
     def bid_feed(self) -> DataFrame:
-        return self.table(BID_FEED)
+        return spread(self.table(BID_FEED))
 
     @property
     def exchange_rates(self) -> DataFrame:
@@ -90,4 +105,4 @@ class Tables:
 
     @property
     def bid_file_lines(self) -> DataFrame:
-        return self.table(BID_FILE_LINES)
+        return spread(self.table(BID_FILE_LINES))
