@@ -37,8 +37,7 @@ def test_no_python_and_no_cartesian(spark, name):
 def test_bid_scan_is_pruned_and_filtered(spark):
     plan = _plan(cleaning.eur_bids(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<motelId:string,bidDate:string,HU:string,US:double,MX:double,CA:double>" in plan
-    assert "Not(StringContains(HU,ERROR))" in plan
-    assert "IsNotNull(bidDate)" in plan
+    assert "PushedFilters: [IsNotNull(HU), Not(StringContains(HU,ERROR))]" in plan
 
 
 def test_error_counts_read_two_columns(spark):
