@@ -86,6 +86,18 @@ def rate_line_mapping(rates: DataFrame, factor: float = RATE_REPORT_FACTOR) -> D
     return rates.select("ValidFrom", (parse_double_text("ExchangeRate") * F.lit(float(factor))).alias("scaled_rate"))
 
 
+def rate_lines_from_text(lines: DataFrame, factor: float = RATE_REPORT_FACTOR, value: str = "value") -> DataFrame:
+    """Rate lines read as plain text (``spark.read.text``): (ValidFrom, scaled_rate).
+
+    Splits each line on commas without regard to quoting, takes the first
+    field as the hour text and the fourth as the rate, which is read as a
+    double and multiplied by ``factor``, unrounded.  A missing or non-numeric
+    fourth field gives NULL instead of failing the job.
+    """
+    fields = F.split(F.col(value), ",", -1)
+    return lines.select(F.get(fields, 0).alias("ValidFrom"), (parse_double_text(F.get(fields, 3)) * F.lit(float(factor))).alias("scaled_rate"))
+
+
 def rate_conflicts(rates: DataFrame) -> DataFrame:
     """Currency hours with two or more distinct numeric rate values."""
     return (
