@@ -7,7 +7,7 @@ into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import epoch_seconds_ntz, hour_text, parse_bid_hour
@@ -54,11 +54,14 @@ def lateness_profile(parsed: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files that repeat an earlier file line for line: file_name, original_file_name, line_count.
 
-    Files are grouped by line count and an order-free fingerprint of their
-    (line_no, value) pairs; inside a group the original is the earliest file
-    (ties to the smaller name).  Each other member is then checked line by
-    line against that original only, so a group of n copies costs n - 1
-    comparisons and a fingerprint collision can never report a false copy.
+    1. One pass over the lines gives each file its line count and an order-free
+       fingerprint of its (line_no, value) pairs.
+    2. Files with equal count and fingerprint form a group; the original is the
+       earliest file (ties to the smaller name).  This works on one row per file.
+    3. A second pass keeps only the lines of group members, tags each with the
+       member it is compared for, and checks every line number against the
+       original's.  A group of n copies costs n - 1 comparisons, and a
+       fingerprint collision can never report a false copy.
     """
     line_hash = F.xxhash64(F.col("line_no"), F.col("value"))
     files = lines.groupBy("file_name").agg(
@@ -67,25 +70,28 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.sum(F.hash(F.col("value"), F.col("line_no")).cast("decimal(38,0)")).alias("fp2"),
         F.max("file_modified").alias("file_modified"),
     )
-    groups = files.groupBy("line_count", "fp1", "fp2").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.min(F.struct("file_modified", "file_name")).alias("first"),
-    ).where(F.col("members") >= 2)
-    candidates = (
-        files.join(groups, ["line_count", "fp1", "fp2"])
-        .where(F.col("file_name") != F.col("first.file_name"))
-        .select("file_name", F.col("first.file_name").alias("original_file_name"), "line_count")
+    groups = Window.partitionBy("line_count", "fp1", "fp2")
+    ranked = files.select(
+        "file_name", "line_count",
+        F.min(F.struct("file_modified", "file_name")).over(groups)["file_name"].alias("original_file_name"),
+        F.count(F.lit(1)).over(groups).alias("members"),
     )
-    member_lines = lines.select("file_name", "line_no", "value").join(candidates.select("file_name", "original_file_name"), "file_name")
-    original_lines = lines.select(
-        F.col("file_name").alias("original_file_name"), "line_no", F.col("value").alias("original_value")
+    pairs = ranked.where((F.col("members") >= 2) & (F.col("file_name") != F.col("original_file_name")))
+    # Each line of a member or of its original, tagged with the member it is compared for.
+    roles = pairs.select(F.col("file_name").alias("source"), F.col("file_name").alias("member"), F.lit(True).alias("is_member")).unionByName(
+        pairs.select(F.col("original_file_name").alias("source"), F.col("file_name").alias("member"), F.lit(False).alias("is_member"))
     )
-    matched = (
-        member_lines.join(original_lines, ["original_file_name", "line_no"])
-        .where(F.col("value").eqNullSafe(F.col("original_value")))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("matched"))
+    tagged = lines.select(F.col("file_name").alias("source"), "line_no", "value").join(roles, "source")
+    per_line = tagged.groupBy("member", "line_no").agg(
+        F.count(F.when(F.col("is_member"), 1)).alias("m"),
+        F.count(F.when(~F.col("is_member"), 1)).alias("o"),
+        F.first(F.when(F.col("is_member"), F.col("value")), ignorenulls=True).alias("mv"),
+        F.first(F.when(~F.col("is_member"), F.col("value")), ignorenulls=True).alias("ov"),
     )
-    return candidates.join(matched, "file_name").where(F.col("matched") == F.col("line_count")).select(
-        "file_name", "original_file_name", "line_count"
+    same = per_line.where((F.col("m") == 1) & (F.col("o") == 1) & F.col("mv").eqNullSafe(F.col("ov")))
+    matched = same.groupBy("member").agg(F.count(F.lit(1)).alias("matched"))
+    return (
+        pairs.join(matched, pairs["file_name"] == matched["member"])
+        .where(F.col("matched") == F.col("line_count"))
+        .select("file_name", "original_file_name", "line_count")
     )
