@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import hour_text, parse_bid_hour
-from bidflow.functions.markers import error_flag, is_error, is_priced
+from bidflow.functions.markers import is_error, is_priced
 from bidflow.functions.numbers import convert_price, is_valid_price, parse_price_text, price_reason
 from bidflow.operators.rates import hourly_rate_values, usable_rates
 from bidflow.schemas import DEFAULT_CURRENCY, MARKETS, TARGET_MARKETS
@@ -257,13 +257,3 @@ def typed_error_items(bids: DataFrame) -> DataFrame:
     return bids.where(is_error("HU")).select(
         F.col("motelId").alias("MotelID"), F.col("bidDate").alias("date"), F.col("HU").alias("error")
     )
-
-
-def target_market_columns(bids: DataFrame) -> DataFrame:
-    """The identifying columns and the target-market prices, in tie-break order."""
-    return bids.select("motelId", "bidDate", *TARGET_MARKETS)
-
-
-def error_flags(bids: DataFrame) -> DataFrame:
-    """Every row with ``is_error``; a NULL HU is not an error."""
-    return bids.select("motelId", "bidDate", "HU", error_flag("HU").alias("is_error"))

@@ -7,7 +7,8 @@ stops midway leaves a folder that readers ignore and whose files the next run
 loads again.  The set of loaded files is the union of the file names in
 committed run folders and a ledger of file names, written after the data;
 if a run stops between the two, the committed data alone still records it,
-so no file is loaded twice and none is skipped.
+so no file is loaded twice and none is skipped.  Each run reads the ledger
+(one row per file), not the table, to decide what is new.
 """
 
 from __future__ import annotations
@@ -47,11 +48,21 @@ def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
-    """Names of the files already loaded: in committed data or in the ledger."""
-    names = read_loaded_table(spark, table_path).select("file_name")
-    ledger_runs = committed_subfolders(spark, f"{table_path.rstrip('/')}/{LEDGER_DIR}")
+    """Names of the files already loaded.
+
+    Normally read from the ledger alone (one row per file).  A committed run
+    whose ledger entry is missing (it stopped between the two writes) adds the
+    file names of its own data, so the ledger never has to be complete.
+    """
+    base = table_path.rstrip("/")
+    ledger_runs = committed_subfolders(spark, f"{base}/{LEDGER_DIR}")
+    ledgered = {p.rstrip("/").rsplit("/", 1)[-1] for p in ledger_runs}
+    unledgered = [p for p in _data_runs(spark, base) if p.rstrip("/").rsplit("/", 1)[-1] not in ledgered]
+    names = spark.createDataFrame([], "file_name string")
     if ledger_runs:
         names = names.unionByName(spark.read.schema("file_name string").parquet(*ledger_runs))
+    if unledgered:
+        names = names.unionByName(spark.read.schema(TYPED_LINE_SCHEMA).parquet(*unledgered).select("file_name"))
     return names.distinct()
 
 

@@ -31,6 +31,17 @@ def test_incremental_load_is_exactly_once(spark, scratch):
     assert _rows(got) == _rows(parse_bid_lines(lines))
 
 
+def test_incremental_load_survives_a_lost_ledger_entry(spark, scratch):
+    lines = Tables(spark, data_dir("sf0.001")).bid_file_lines
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    table = os.path.join(scratch, "typed")
+    run = load_new_files(spark, lines.where(F.col("file_name") == names[0]), table)
+    # Simulate a stop between the data commit and the ledger write: the ledger entry has no commit marker.
+    os.remove(os.path.join(table, "_loaded_files", os.path.basename(run), "_SUCCESS"))
+    load_new_files(spark, lines, table)
+    assert _rows(read_loaded_table(spark, table)) == _rows(parse_bid_lines(lines))
+
+
 def test_stream_restarts_without_repeating_rows(spark, scratch):
     folder = data_dir("sf0.001")
     t = Tables(spark, folder)
