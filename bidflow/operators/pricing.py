@@ -13,7 +13,8 @@ The plan for every converted-bid query is the same narrow pipeline:
    invalid prices;
 4. convert in exact decimals with half-even rounding to 3 places.
 
-Only step 2 can move data, and with the broadcast plan nothing is shuffled.
+Only step 2 can move data, and with the broadcast plan the bids are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def market_order(losa: Column | str = "losa", markets: tuple[str, ...] = TARGET_
 
 
 def any_valid_price(markets: tuple[str, ...] = TARGET_MARKETS) -> Column:
+    """True when at least one of the market price columns holds a valid price."""
     cond = F.lit(False)
     for market in markets:
         cond = cond | is_valid_price(market)

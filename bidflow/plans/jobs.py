@@ -20,7 +20,7 @@ from bidflow.operators.motels import enrich
 from bidflow.operators.pricing import converted_bids, eur_bids
 from bidflow.operators.quality import erroneous_counts
 from bidflow.sources.csv import read_csv_output, write_csv
-from bidflow.sources.lines import parse_bid_lines
+from bidflow.sources.lines import parse_bid_lines, read_landed_files
 from bidflow.sources.tables import Tables, read_bids, read_lines, read_motels, read_rates
 from bidflow.storage import fresh_dir, path_exists
 
@@ -74,14 +74,27 @@ def motel_bids_job(
 
 
 def bid_files_job(
-    spark: SparkSession, lines_path: str, rates_path: str, motels_path: str, output_base: str, input_format: str = "parquet"
+    spark: SparkSession,
+    lines_path: str,
+    rates_path: str,
+    motels_path: str,
+    output_base: str,
+    input_format: str = "parquet",
+    lines_format: str = "table",
 ) -> DataFrame:
-    """The whole job fed by landed bid-file lines; returns the written enriched bids with their line ids.
+    """The whole job fed by landed bid files; returns the written enriched bids with their line ids.
 
-    ``lines_path`` is a table of landed lines (file_name, file_modified,
-    line_no, value).  A file delivered twice under two names counts twice.
+    With ``lines_format="table"``, ``lines_path`` is a Parquet table of landed
+    lines (file_name, file_modified, line_no, value); with ``"files"`` it is a
+    landing folder of the delivered text files themselves.  A file delivered
+    twice under two names counts twice.
     """
-    lines = read_lines(spark, lines_path)
+    if lines_format == "table":
+        lines = read_lines(spark, lines_path)
+    elif lines_format == "files":
+        lines = read_landed_files(spark, lines_path)
+    else:
+        raise ValueError(f"unsupported lines format: {lines_format}")
     bids = parse_bid_lines(lines)
     rates = read_rates(spark, rates_path, input_format)
     motels = read_motels(spark, motels_path, input_format)

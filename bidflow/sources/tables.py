@@ -27,17 +27,23 @@ _SCHEMAS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the session has task slots.
+# A scan with fewer partitions than this (and than the task slots) is spread.
+SPREAD_BELOW_PARTITIONS = 64
+
 
-    Files that cannot be split (one row group, one compressed file) would
-    otherwise leave all parsing and conversion to a single task.  A large
-    input already has more partitions than slots and is returned unchanged,
-    so this never adds a shuffle to a big scan.  Filters and column pruning
-    still reach the scan below the repartition.
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has only a handful of partitions.
+
+    Files that cannot be split (one row group, one gzip file) leave all
+    parsing and conversion to as many tasks as there are files.  A scan with
+    fewer partitions than the task slots and than 64 is spread across the
+    slots: at most 64 such partitions are cheap to move, and the CPU-bound
+    parsing then uses the whole cluster.  A larger scan already runs in many
+    tasks and is returned unchanged, so this never reshuffles a big input.
+    Filters and column pruning still reach the scan below the repartition.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if df.rdd.getNumPartitions() >= min(slots, SPREAD_BELOW_PARTITIONS):
         return df
     return df.repartition(slots)
 

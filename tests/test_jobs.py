@@ -61,3 +61,27 @@ def test_daily_folders_hold_their_own_days(spark, scratch):
     one = sorted(folders)[0]
     day_rows = spark.read.parquet(os.path.join(path, one))
     assert day_rows.where(~F.col("bid_time").startswith(one.split("=", 1)[1])).count() == 0
+
+
+def test_bid_files_job_reads_landed_files_like_the_line_table(spark, scratch):
+    from bidflow.plans.jobs import bid_files_job
+
+    folder = data_dir("sf0.001")
+    lines = Tables(spark, folder).bid_file_lines
+    landing = os.path.join(scratch, "landing")
+    for name, group in _group_lines(lines.collect()).items():
+        target = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as handle:
+            handle.write("".join(value + "\n" for _, value in sorted(group)))
+    rates, motels = f"{folder}/exchange_rates.parquet", f"{folder}/motels.parquet"
+    from_table = bid_files_job(spark, f"{folder}/bid_file_lines.parquet", rates, motels, os.path.join(scratch, "t"), "parquet")
+    from_files = bid_files_job(spark, landing, rates, motels, os.path.join(scratch, "f"), "parquet", lines_format="files")
+    assert _rows(from_files) == _rows(from_table)
+
+
+def _group_lines(rows):
+    groups = {}
+    for row in rows:
+        groups.setdefault(row.file_name, []).append((row.line_no, row.value))
+    return groups

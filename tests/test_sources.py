@@ -43,3 +43,20 @@ def test_csv_rates_bind_by_position(spark, scratch):
         ("07-05-02-2016", "Euro", None, None),
         ("08-05-02-2016", "Euro", "EUR", "0.9"),
     ]
+
+
+def test_landed_files_read_back_as_numbered_lines(spark, scratch):
+    from bidflow.sources.lines import read_landed_files
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "bids", "2016"))
+    # Made-up landed files: one ends with a line terminator, one does not and has a blank line and CRs.
+    with open(os.path.join(root, "bids", "2016", "a.csv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("l1\nl2\n")
+    with open(os.path.join(root, "bids", "b.csv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("m1\r\n\r\nm3")
+    rows = sorted((r.file_name, r.line_no, r.value) for r in read_landed_files(spark, root).collect())
+    assert rows == [
+        ("bids/2016/a.csv", 1, "l1"), ("bids/2016/a.csv", 2, "l2"),
+        ("bids/b.csv", 1, "m1\r"), ("bids/b.csv", 2, "\r"), ("bids/b.csv", 3, "m3"),
+    ]
