@@ -6,7 +6,8 @@ writing anything, so a rerun against existing output fails without adding to
 it, and both write through Spark's job committer, so a lost executor only
 re-runs its tasks.  Run from a shell with::
 
-    python -m bidflow.plans.jobs BIDS MOTELS RATES OUTPUT_BASE [--format csv|parquet]
+    python -m bidflow.plans.jobs bids BIDS MOTELS RATES OUTPUT_BASE [--format csv|parquet]
+    python -m bidflow.plans.jobs files LANDING RATES MOTELS OUTPUT_BASE [--format ...] [--lines-format files|table]
 """
 
 from __future__ import annotations
@@ -135,16 +136,29 @@ def eur_bids_daily_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: ``bids`` runs the job over bid records, ``files`` over landed bid files."""
     parser = argparse.ArgumentParser(description="Count bid errors and write EUR bids enriched with motel names.")
-    parser.add_argument("bids")
-    parser.add_argument("motels")
-    parser.add_argument("rates")
-    parser.add_argument("output_base")
-    parser.add_argument("--format", default="csv", choices=("csv", "parquet"), help="format of the three inputs")
+    commands = parser.add_subparsers(dest="command", required=True)
+    bids = commands.add_parser("bids", help="bid records, motels and rates in; error counts and enriched bids out")
+    bids.add_argument("bids")
+    bids.add_argument("motels")
+    bids.add_argument("rates")
+    bids.add_argument("output_base")
+    bids.add_argument("--format", default="csv", choices=("csv", "parquet"), help="format of the three inputs")
+    landed = commands.add_parser("files", help="landed bid files, rates and motels in; the same two outputs")
+    landed.add_argument("lines", help="a landing folder of bid files, or a Parquet table of their lines")
+    landed.add_argument("rates")
+    landed.add_argument("motels")
+    landed.add_argument("output_base")
+    landed.add_argument("--format", default="csv", choices=("csv", "parquet"), help="format of rates and motels")
+    landed.add_argument("--lines-format", default="files", choices=("files", "table"))
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("motel-bids").getOrCreate()
     try:
-        motel_bids_job(spark, args.bids, args.motels, args.rates, args.output_base, args.format)
+        if args.command == "bids":
+            motel_bids_job(spark, args.bids, args.motels, args.rates, args.output_base, args.format)
+        else:
+            bid_files_job(spark, args.lines, args.rates, args.motels, args.output_base, args.format, args.lines_format)
     finally:
         spark.stop()
 
