@@ -7,7 +7,8 @@ stops midway leaves a folder that readers ignore and whose files the next run
 loads again.  The set of loaded files is the union of the file names in
 committed run folders and a ledger of file names, written after the data;
 if a run stops between the two, the committed data alone still records it,
-so no file is loaded twice and none is skipped.  Each run reads the ledger
+so no file is loaded twice and none is skipped.  A file without data lines
+(blank or header only) adds no rows and is simply looked at again next run.  Each run reads the ledger
 (one row per file), not the table, to decide what is new.
 """
 
@@ -75,12 +76,9 @@ def load_new_files(spark: SparkSession, lines: DataFrame, table_path: str) -> st
     new_lines = lines.join(loaded_files(spark, base), "file_name", "left_anti")
     run = _run_name()
     run_path = f"{base}/{run}"
-    new_lines.cache()
-    try:
-        parse_bid_lines(new_lines).write.mode("errorifexists").parquet(run_path)
-        new_lines.select("file_name").distinct().withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(
-            f"{base}/{LEDGER_DIR}/{run}"
-        )
-    finally:
-        new_lines.unpersist()
+    parse_bid_lines(new_lines).write.mode("errorifexists").parquet(run_path)
+    # The ledger lists exactly the files of the committed run, read back from it
+    # (one column), so a file landing meanwhile is never recorded unloaded.
+    written = spark.read.schema(TYPED_LINE_SCHEMA).parquet(run_path).select("file_name").distinct()
+    written.withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(f"{base}/{LEDGER_DIR}/{run}")
     return run_path
