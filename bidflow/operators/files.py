@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from bidflow.functions.dates import epoch_seconds_ntz, hour_text, parse_bid_hour
 from bidflow.functions.markers import is_error
 from bidflow.sources.lines import bind_fields, is_data_line, with_fields
+from bidflow.sources.parallelism import spread
 
 
 def file_ingest_audit(lines: DataFrame) -> DataFrame:
     """Per file: landing time, lines, parsed rows, error rows and the span of valid bid hours."""
-    tagged = with_fields(lines)
+    tagged = with_fields(spread(lines))
     data = is_data_line()
     hu = bind_fields()[2]
     hour = F.when(data, parse_bid_hour(bind_fields()[1]))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bidflow.functions.dates import parse_bid_hour
 from bidflow.schemas import BID_FIELDS, ERROR_MARKER, MARKETS
+from bidflow.sources.parallelism import spread
 
 BOM = "\ufeff"
 HEADER_FIRST_FIELD = "motelId"
@@ -87,7 +88,7 @@ def parse_bid_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "lin
     later filters on parsed fields (valid hour, valid price) below it, where
     they would repeat the whole parse inside the filter.
     """
-    parsed = with_fields(lines).where(is_data_line())
+    parsed = with_fields(spread(lines)).where(is_data_line())
     record = F.struct(*[F.col(c) for c in keep], *bind_fields())
     return parsed.select(F.inline(F.array(record)))
 
@@ -117,7 +118,7 @@ def quarantine_reason(line: Column | None = None, fields: Column | None = None)
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not clean data lines: file_name, line_no, reason and the raw value."""
-    tagged = with_fields(lines).withColumn("reason", quarantine_reason())
+    tagged = with_fields(spread(lines)).withColumn("reason", quarantine_reason())
     return tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "value")
 
 
