@@ -124,6 +124,34 @@ def motel_price_changes(converted: DataFrame) -> DataFrame:
     ).withColumn("price_change", (F.col("price_eur") - F.col("prev_price_eur")).cast("decimal(30,3)"))
 
 
+def motel_price_volatility(converted: DataFrame) -> DataFrame:
+    """Per motel, market and day: how much the motel's hourly least EUR price moves.
+
+    Repeats and several bids in one hour collapse to the hour's least price
+    first, so a motel with many bids per hour weighs no more than one with a
+    single bid.  Columns: hours with a price, least and greatest hourly price
+    (exact), their mean and sample standard deviation (doubles; NULL for a
+    single hour) and the relative range (greatest minus least, over least;
+    NULL when the least price is not positive).
+    """
+    hourly = (
+        converted.where(F.col("motelId").isNotNull())
+        .groupBy("motelId", "losa", "bid_hour")
+        .agg(F.min("price_eur").alias("price_eur"))
+        .withColumn("bid_day", day_text("bid_hour"))
+    )
+    daily = hourly.groupBy("motelId", "losa", "bid_day").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.min("price_eur").alias("min_eur"),
+        F.max("price_eur").alias("max_eur"),
+        F.avg(F.col("price_eur").cast("double")).alias("avg_eur"),
+        F.stddev_samp(F.col("price_eur").cast("double")).alias("stddev_eur"),
+    )
+    spread_eur = (F.col("max_eur") - F.col("min_eur")).cast("double")
+    relative = F.when(F.col("min_eur") > 0, spread_eur / F.col("min_eur").cast("double"))
+    return daily.withColumn("relative_range", relative)
+
+
 def approx_price_quantiles(converted: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile price per market (mergeable summaries)."""
     q = F.percentile_approx(F.col("price_eur").cast("double"), [0.5, 0.9, 0.99], accuracy)
@@ -163,6 +191,7 @@ __all__ = [
     "daily_motel_market_prices",
     "hourly_market_price_stats",
     "motel_price_changes",
+    "motel_price_volatility",
     "motel_recommendation",
     "top_cheapest_motels",
 ]

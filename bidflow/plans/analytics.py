@@ -50,6 +50,12 @@ def motel_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.motel_price_changes(converted)
 
 
+def motel_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per motel, market and day, the spread and deviation of the motel's hourly least EUR price."""
+    converted, _ = _converted(spark, tables_dir)
+    return ops.motel_price_volatility(converted)
+
+
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile EUR price per target market."""
     converted, _ = _converted(spark, tables_dir)

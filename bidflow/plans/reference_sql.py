@@ -197,6 +197,15 @@ SELECT motelId, losa, {_hour_text('bid_ts')} AS bid_time, price_eur, {_hour_text
        CAST(price_eur - prev_price_eur AS DECIMAL(30,3)) AS price_change
 FROM l"""
 
+MOTEL_PRICE_VOLATILITY_SQL = f"""WITH {_eur()},
+h AS (SELECT motelId, losa, bid_ts, min(price_eur) AS price_eur FROM eur WHERE motelId IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT motelId, losa, strftime(bid_ts, '%Y-%m-%d') AS bid_day, count(*) AS hours, min(price_eur) AS min_eur,
+         max(price_eur) AS max_eur, avg(price_eur::DOUBLE) AS avg_eur, stddev_samp(price_eur::DOUBLE) AS stddev_eur
+  FROM h GROUP BY ALL
+)
+SELECT *, CASE WHEN min_eur > 0 THEN (max_eur - min_eur)::DOUBLE / min_eur::DOUBLE END AS relative_range FROM d"""
+
 ASOF_EUR_BIDS_SQL = f"""WITH {_rate_ctes()},{_priced()},
 a AS (
   SELECT v.motelId, v.bid_ts, v.losa, v.p, u.bid_ts AS rate_ts, u.rate
@@ -514,6 +523,7 @@ def reference_sql() -> dict[str, str]:
         "daily_motel_market_prices": DAILY_MOTEL_MARKET_PRICES_SQL,
         "cheapest_motel_per_country_day": CHEAPEST_MOTEL_PER_COUNTRY_DAY_SQL,
         "motel_price_changes": MOTEL_PRICE_CHANGES_SQL,
+        "motel_price_volatility": MOTEL_PRICE_VOLATILITY_SQL,
         "motel_recommendation": MOTEL_RECOMMENDATION_SQL,
         "motel_bids_job": ENRICHED_BIDS_SQL,
         "bid_lines_scan": BID_LINES_SCAN_SQL,

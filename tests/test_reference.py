@@ -67,6 +67,7 @@ QUERIES = {
     "resent_files": files.resent_files,
     "bids_in_currency": cleaning.bids_in_currency,
     "motel_recommendation": analytics.motel_recommendation,
+    "motel_price_volatility": analytics.motel_price_volatility,
 }
 
 SQL = reference_sql()
