@@ -130,9 +130,9 @@ def motel_price_volatility(converted: DataFrame) -> DataFrame:
     Repeats and several bids in one hour collapse to the hour's least price
     first, so a motel with many bids per hour weighs no more than one with a
     single bid.  Columns: hours with a price, least and greatest hourly price
-    (exact), their mean and sample standard deviation (doubles; NULL for a
-    single hour) and the relative range (greatest minus least, over least;
-    NULL when the least price is not positive).
+    (exact), their mean (the exact sum over the hours, as a double) and the
+    relative range (greatest minus least, over least, as a double; NULL when
+    the least price is not positive).
     """
     hourly = (
         converted.where(F.col("motelId").isNotNull())
@@ -144,12 +144,15 @@ def motel_price_volatility(converted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours"),
         F.min("price_eur").alias("min_eur"),
         F.max("price_eur").alias("max_eur"),
-        F.avg(F.col("price_eur").cast("double")).alias("avg_eur"),
-        F.stddev_samp(F.col("price_eur").cast("double")).alias("stddev_eur"),
+        F.sum("price_eur").alias("sum_eur"),
     )
     spread_eur = (F.col("max_eur") - F.col("min_eur")).cast("double")
     relative = F.when(F.col("min_eur") > 0, spread_eur / F.col("min_eur").cast("double"))
-    return daily.withColumn("relative_range", relative)
+    return daily.select(
+        "motelId", "losa", "bid_day", "hours", "min_eur", "max_eur",
+        (F.col("sum_eur").cast("double") / F.col("hours")).alias("avg_eur"),
+        relative.alias("relative_range"),
+    )
 
 
 def approx_price_quantiles(converted: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -198,13 +198,11 @@ SELECT motelId, losa, {_hour_text('bid_ts')} AS bid_time, price_eur, {_hour_text
 FROM l"""
 
 MOTEL_PRICE_VOLATILITY_SQL = f"""WITH {_eur()},
-h AS (SELECT motelId, losa, bid_ts, min(price_eur) AS price_eur FROM eur WHERE motelId IS NOT NULL GROUP BY ALL),
-d AS (
-  SELECT motelId, losa, strftime(bid_ts, '%Y-%m-%d') AS bid_day, count(*) AS hours, min(price_eur) AS min_eur,
-         max(price_eur) AS max_eur, avg(price_eur::DOUBLE) AS avg_eur, stddev_samp(price_eur::DOUBLE) AS stddev_eur
-  FROM h GROUP BY ALL
-)
-SELECT *, CASE WHEN min_eur > 0 THEN (max_eur - min_eur)::DOUBLE / min_eur::DOUBLE END AS relative_range FROM d"""
+h AS (SELECT motelId, losa, bid_ts, min(price_eur) AS price_eur FROM eur WHERE motelId IS NOT NULL GROUP BY ALL)
+SELECT motelId, losa, strftime(bid_ts, '%Y-%m-%d') AS bid_day, count(*) AS hours, min(price_eur) AS min_eur,
+       max(price_eur) AS max_eur, sum(price_eur)::DOUBLE / count(*) AS avg_eur,
+       CASE WHEN min(price_eur) > 0 THEN (max(price_eur) - min(price_eur))::DOUBLE / min(price_eur)::DOUBLE END AS relative_range
+FROM h GROUP BY ALL"""
 
 ASOF_EUR_BIDS_SQL = f"""WITH {_rate_ctes()},{_priced()},
 a AS (
