@@ -15,10 +15,10 @@ from bidflow.functions.dates import day_text, hour_text, parse_bid_hour
 from bidflow.functions.markers import error_flag, is_error, is_priced
 from bidflow.schemas import BID_FIELDS
 
-# The error count per motel, raw hour and message, as SQL over a view named ``bids``.
+# The error count per motel, raw hour and message, as SQL over the bid view ``{view}``.
 MOTEL_ERROR_COUNTS_SQL = """
 SELECT motelId, bidDate, HU, count(*) AS error_count
-FROM bids
+FROM {view}
 WHERE HU LIKE '%ERROR%'
 GROUP BY motelId, bidDate, HU
 """
@@ -37,7 +37,7 @@ def erroneous_counts_regex(bids: DataFrame, pattern: str = "ERROR") -> DataFrame
 def motel_error_counts_sql(spark: SparkSession, bids: DataFrame, view: str = "bids") -> DataFrame:
     """Error counts per motel, raw hour and message, expressed in SQL over a session view."""
     bids.createOrReplaceTempView(view)
-    return spark.sql(MOTEL_ERROR_COUNTS_SQL.replace("FROM bids", f"FROM {view}"))
+    return spark.sql(MOTEL_ERROR_COUNTS_SQL.format(view=view))
 
 
 def daily_error_counts(bids: DataFrame) -> DataFrame:
