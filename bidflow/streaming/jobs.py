@@ -4,8 +4,8 @@ Every stream keeps its progress in a checkpoint folder: the file source logs
 which files each micro-batch took, so a stopped query resumes with the next
 unseen file and never takes a file twice.  Sinks are exactly-once: the file
 sink commits each batch in its metadata log, and the aggregate sink writes
-each batch to a folder named by its batch id, so a replayed batch overwrites
-its own output instead of adding to it.
+each batch to a folder named by its batch id, so a replayed batch repeats its
+own output instead of adding to it.
 
 Rates and motels are static inputs joined to the stream (stream-static
 joins); they are re-read per micro-batch, so corrections appear in later
@@ -15,6 +15,8 @@ landed, in micro-batches of ``max_files_per_trigger`` files, then stops.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,16 @@ def run_error_count_stream(
 
     The running counts live in the checkpoint's state store (no watermark, so
     no row is dropped as late; the state holds one row per hour and message).
-    Each micro-batch writes the full current counts to ``<output>/batch-<id>``.
+    Each micro-batch writes the full current counts to a new folder
+    ``<output>/batch-<id>-<attempt>``; a batch replayed after a stop writes the
+    same counts to another attempt folder, and readers take the last committed
+    batch, so nothing is ever overwritten.
     """
     counts = erroneous_counts(parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch-{batch_id:012d}")
+        attempt = uuid.uuid4().hex[:8]
+        batch.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/batch-{batch_id:012d}-{attempt}")
 
     _run_available(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint_dir)
 
