@@ -41,13 +41,17 @@ def motel_error_counts_sql(spark: SparkSession, bids: DataFrame, view: str = "bi
 
 
 def daily_error_counts(bids: DataFrame) -> DataFrame:
-    """Error rows with a valid hour counted per day and exact message."""
-    hourly = bids.where(is_error("HU")).select(parse_bid_hour("bidDate").alias("bid_hour"), "HU")
-    per_hour = hourly.where(F.col("bid_hour").isNotNull()).groupBy("bid_hour", "HU").agg(F.count(F.lit(1)).alias("n"))
+    """Error rows with a valid hour counted per day and exact message.
+
+    Rows are counted per raw date text and message first, so each distinct
+    text is parsed once.
+    """
+    per_text = erroneous_counts(bids)
+    per_hour = per_text.select(parse_bid_hour("bidDate").alias("bid_hour"), "HU", "error_count").where(F.col("bid_hour").isNotNull())
     return (
         per_hour.withColumn("bid_day", day_text("bid_hour"))
         .groupBy("bid_day", "HU")
-        .agg(F.sum("n").alias("error_count"))
+        .agg(F.sum("error_count").alias("error_count"))
     )
 
 
@@ -154,12 +158,23 @@ def bid_error_flags(bids: DataFrame) -> DataFrame:
     return bids.select("motelId", "bidDate", "HU", error_flag("HU").alias("is_error"))
 
 
-def approx_distinct_motels_per_hour(bids: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct motels per valid hour (mergeable, map-side partial)."""
-    hourly = bids.where(F.col("motelId").isNotNull()).select(parse_bid_hour("bidDate").alias("bid_hour"), "motelId")
-    return (
-        hourly.where(F.col("bid_hour").isNotNull())
+def approx_distinct_motels_per_hour(bids: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct motels per valid hour, from mergeable HyperLogLog sketches.
+
+    Sketches are built per raw bidDate text (combined map-side), so each
+    distinct text is parsed once instead of every row; the sketches of texts
+    naming the same hour are then unioned.  ``lg_config_k`` = 14 gives about
+    0.8% relative standard error.
+    """
+    per_text = (
+        bids.where(F.col("motelId").isNotNull())
+        .groupBy("bidDate")
+        .agg(F.hll_sketch_agg("motelId", lg_config_k).alias("sketch"))
+    )
+    per_hour = (
+        per_text.select(parse_bid_hour("bidDate").alias("bid_hour"), "sketch")
+        .where(F.col("bid_hour").isNotNull())
         .groupBy("bid_hour")
-        .agg(F.approx_count_distinct("motelId", rsd).alias("motel_estimate"))
-        .select(hour_text("bid_hour").alias("bid_time"), "motel_estimate")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
+    return per_hour.select(hour_text("bid_hour").alias("bid_time"), F.hll_sketch_estimate("sketch").alias("motel_estimate"))
