@@ -14,12 +14,13 @@ NaN or Infinity (optional sign, surrounding white space allowed) is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import parse_bid_hour
 from bidflow.schemas import BID_FIELDS, ERROR_MARKER, MARKETS
 from bidflow.sources.parallelism import spread
+from bidflow.storage import shared_dir
 
 BOM = "\ufeff"
 HEADER_FIRST_FIELD = "motelId"
@@ -122,29 +123,70 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "value")
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of text files under ``folder``: file_name (relative path), file_modified, line_no, value.
+# A block table up to this many rows (one per file split) is broadcast to the lines.
+BROADCAST_BLOCKS = 500_000
+
 
-    Each file is read whole so that its lines keep their numbers; a final line
-    terminator does not start an extra line.
+def landed_text(reader) -> DataFrame:
+    """Text lines with the file and block Spark read them from: value, path, block, mtime.
+
+    Lines split on ``\\n`` only, so a carriage return stays part of its line.
+    Large files split into blocks across tasks.
     """
-    files = (
-        spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(folder)
-        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("mtime"))
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true").load().select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("mtime"),
     )
-    return explode_file_text(files, folder)
 
 
-def explode_file_text(files: DataFrame, folder: str) -> DataFrame:
-    """Split whole-file rows (value, path, mtime) into numbered lines."""
-    root = folder.rstrip("/") + "/"
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    relative = F.regexp_extract(F.col("path"), r"^(?:file:)?/*(.*)$", 1)
-    root_rel = root.lstrip("/")
-    if root_rel.startswith("file:"):
-        root_rel = root_rel[5:].lstrip("/")
-    return files.select(
-        F.when(relative.startswith(root_rel), F.substring(relative, len(root_rel) + 1, 1 << 20)).otherwise(relative).alias("file_name"),
+def number_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Give split-read text lines their file name (relative to ``folder``) and 1-based line numbers.
+
+    One pass counts the lines of every file block and, per file, the lines in
+    its earlier blocks; that block table (one row per split) is checkpointed
+    to the shared folder.  A second pass adds each line's offset within its
+    block.  No line is shuffled: the block table is broadcast when it has at
+    most ``BROADCAST_BLOCKS`` rows, and joined normally beyond that.
+    """
+    shared_dir(text.sparkSession)
+    # Within a block, rows keep file order, so the id orders them; it is computed
+    # from the scan's partitioning, which both passes share.
+    text = text.withColumn("seq", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        text.groupBy("path", "block")
+        .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .select("path", "block", "first_seq", "before")
+        .checkpoint()
+    )
+    if blocks.count() <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    numbered = text.join(blocks, ["path", "block"])
+    return numbered.select(
+        relative_name(F.col("path"), folder).alias("file_name"),
         F.col("mtime").cast("timestamp_ntz").alias("file_modified"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),
-    ).select("file_name", "file_modified", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+        (F.col("before") + F.col("seq") - F.col("first_seq") + 1).cast("long").alias("line_no"),
+        "value",
+    )
+
+
+def relative_name(path: Column, folder: str) -> Column:
+    """A file path relative to ``folder`` (scheme and leading slashes ignored)."""
+    root = folder.rstrip("/") + "/"
+    root = root[5:] if root.startswith("file:") else root
+    root = root.lstrip("/")
+    bare = F.regexp_extract(path, r"^(?:file:)?/*(.*)$", 1)
+    return F.when(bare.startswith(root), F.substring(bare, len(root) + 1, 1 << 20)).otherwise(bare)
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the text files under ``folder``: file_name (relative path), file_modified, line_no, value.
+
+    Files are read split into blocks, so a very large file spreads over many
+    tasks; a final line terminator does not start an extra line and an empty
+    file has no lines.
+    """
+    return number_lines(landed_text(spark.read.format("text").option("path", folder)), folder)

@@ -3,6 +3,7 @@
 from bidflow.streaming.jobs import (
     bid_record_stream,
     landed_line_stream,
+    read_batch_output,
     read_latest_counts,
     run_enriched_file_stream,
     run_error_count_stream,
@@ -12,6 +13,7 @@ from bidflow.streaming.jobs import (
 __all__ = [
     "bid_record_stream",
     "landed_line_stream",
+    "read_batch_output",
     "read_latest_counts",
     "run_enriched_file_stream",
     "run_error_count_stream",

@@ -2,15 +2,20 @@
 
 Every stream keeps its progress in a checkpoint folder: the file source logs
 which files each micro-batch took, so a stopped query resumes with the next
-unseen file and never takes a file twice.  Sinks are exactly-once: the file
-sink commits each batch in its metadata log, and the aggregate sink writes
-each batch to a folder named by its batch id, so a replayed batch repeats its
-own output instead of adding to it.
-
-Rates and motels are static inputs joined to the stream (stream-static
-joins); they are re-read per micro-batch, so corrections appear in later
-batches.  Streams are run with ``availableNow``: each run processes what has
-landed, in micro-batches of ``max_files_per_trigger`` files, then stops.
+unseen file and never takes a file twice.  Outputs are exactly-once:
+
+* the EUR-bid stream uses the file sink, which commits each batch in its
+  metadata log;
+* the enriched landed-file stream writes each micro-batch to a folder named by
+  its batch id and skips a batch that already has a committed folder, so a
+  batch replayed after a stop is neither lost nor written twice;
+* the error-count stream keeps its running counts in the checkpoint's state
+  store and writes the full counts of each batch to a new folder.
+
+Rates and motels are static inputs joined to the stream; they are re-read
+per micro-batch, so corrections appear in later batches.  Streams run with
+``availableNow``: each run processes what has landed, in micro-batches of
+``max_files_per_trigger`` files, then stops.
 """
 
 from __future__ import annotations
@@ -18,34 +23,28 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidflow.operators.pricing import eur_bids
 from bidflow.operators.quality import erroneous_counts
 from bidflow.plans.jobs import enriched_from_bids
 from bidflow.schemas import BID_SCHEMA
-from bidflow.sources.lines import explode_file_text, parse_bid_lines
+from bidflow.sources.lines import landed_text, number_lines, parse_bid_lines
 from bidflow.storage import committed_subfolders
 
+COUNT_SCHEMA = "bidDate string, HU string, error_count bigint"
+
 
 def landed_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of files landing under ``landing_dir``, oldest file first.
+    """Text lines of files landing under ``landing_dir``, oldest file first.
 
-    Each file is taken whole, so its lines keep their numbers: file_name
-    (path under the landing folder), file_modified, line_no, value.
+    Columns: value and the file, block and position each line was read from
+    (see :func:`bidflow.sources.lines.number_lines` for turning them into
+    file names and line numbers inside a micro-batch).
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.format("text").option("path", landing_dir).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir).select(
-        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("mtime")
-    )
-    return explode_file_text(files, landing_dir)
+    return landed_text(reader)
 
 
 def bid_record_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,14 +63,45 @@ def _run_available(writer, checkpoint: str, output: str | None = None) -> None:
         raise query.exception()
 
 
+def _batch_folders(spark: SparkSession, output_dir: str) -> dict[int, str]:
+    """The first committed folder of every batch id under ``output_dir``."""
+    chosen: dict[int, str] = {}
+    for path in committed_subfolders(spark, output_dir):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("batch-"):
+            chosen.setdefault(int(name.split("-")[1]), path)
+    return chosen
+
+
 def run_enriched_file_stream(
     spark: SparkSession, landing_dir: str, rates: DataFrame, motels: DataFrame, output_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
 ) -> None:
-    """Parse, convert and enrich every newly landed file, appending to a Parquet folder."""
-    bids = parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger))
-    enriched = enriched_from_bids(bids, rates, motels, keep=("file_name", "line_no"))
-    _run_available(enriched.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir)
+    """Parse, convert and enrich every newly landed file, one output folder per micro-batch.
+
+    Inside each micro-batch the lines get their file names and line numbers
+    (a batch holds whole files), then go through the batch job's conversion
+    and enrichment.  Read the result with :func:`read_batch_output`.
+    """
+    base = output_dir.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in _batch_folders(spark, base):
+            return
+        lines = number_lines(batch, landing_dir)
+        enriched = enriched_from_bids(parse_bid_lines(lines), rates, motels, keep=("file_name", "line_no"))
+        enriched.write.mode("errorifexists").parquet(f"{base}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    stream = landed_line_stream(spark, landing_dir, max_files_per_trigger)
+    _run_available(stream.writeStream.foreachBatch(write_batch), checkpoint_dir)
+
+
+def read_batch_output(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """All committed micro-batch folders written by :func:`run_enriched_file_stream`, each batch once."""
+    folders = list(_batch_folders(spark, output_dir.rstrip("/")).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def run_error_count_stream(
@@ -82,25 +112,24 @@ def run_error_count_stream(
     The running counts live in the checkpoint's state store (no watermark, so
     no row is dropped as late; the state holds one row per hour and message).
     Each micro-batch writes the full current counts to a new folder
-    ``<output>/batch-<id>-<attempt>``; a batch replayed after a stop writes the
-    same counts to another attempt folder, and readers take the last committed
-    batch, so nothing is ever overwritten.
+    ``<output>/batch-<id>-<attempt>``; readers take the last committed batch,
+    so nothing is ever overwritten.
     """
-    counts = erroneous_counts(parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger)))
+    bids = parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger), keep=())
+    counts = erroneous_counts(bids)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        batch.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/batch-{batch_id:012d}-{attempt}")
+        batch.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     _run_available(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint_dir)
 
 
 def read_latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts of the last committed micro-batch of :func:`run_error_count_stream`."""
-    batches = [p for p in committed_subfolders(spark, output_dir) if p.rstrip("/").rsplit("/", 1)[-1].startswith("batch-")]
+    batches = _batch_folders(spark, output_dir.rstrip("/"))
     if not batches:
-        return spark.createDataFrame([], "bidDate string, HU string, error_count bigint")
-    return spark.read.schema("bidDate string, HU string, error_count bigint").parquet(batches[-1])
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(batches[max(batches)])
 
 
 def run_eur_bid_stream(
@@ -110,3 +139,4 @@ def run_eur_bid_stream(
     """Convert bid records to EUR target-market bids as their files land, appending to a Parquet folder."""
     converted = eur_bids(bid_record_stream(spark, bids_dir, glob, max_files_per_trigger), rates)
     _run_available(converted.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir)
+

@@ -60,3 +60,30 @@ def test_landed_files_read_back_as_numbered_lines(spark, scratch):
         ("bids/2016/a.csv", 1, "l1"), ("bids/2016/a.csv", 2, "l2"),
         ("bids/b.csv", 1, "m1\r"), ("bids/b.csv", 2, "\r"), ("bids/b.csv", 3, "m3"),
     ]
+
+
+def test_landed_files_split_into_blocks_keep_their_line_numbers(spark, scratch):
+    from bidflow.sources.lines import read_landed_files
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(root)
+    # Made-up lines of uneven length, so that block boundaries fall inside lines.
+    texts = {f"f{k}.csv": [f"{k},{i}," + "x" * (i % 17) for i in range(1, 301)] for k in range(3)}
+    for name, lines in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write("\r\n".join(lines) + ("\r\n" if name != "f2.csv" else ""))
+    previous = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = read_landed_files(spark, root)
+        assert got.rdd.getNumPartitions() > 3
+        rows = {(r.file_name, r.line_no): r.value for r in got.collect()}
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    want = {}
+    for name, lines in texts.items():
+        for i, line in enumerate(lines, start=1):
+            want[(name, i)] = line + ("\r" if name != "f2.csv" or i < len(lines) else "")
+    assert rows == want
