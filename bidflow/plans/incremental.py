@@ -24,6 +24,8 @@ from bidflow.sources.lines import parse_bid_lines
 from bidflow.storage import committed_subfolders
 
 LEDGER_DIR = "_loaded_files"
+# Loaded-file lists up to this many names are broadcast to the landed lines.
+BROADCAST_FILE_NAMES = 1_000_000
 
 TYPED_LINE_SCHEMA = (
     "file_name string, line_no bigint, motelId string, bidDate string, HU string, UK double, NL double, US double, "
@@ -73,7 +75,12 @@ def load_new_files(spark: SparkSession, lines: DataFrame, table_path: str) -> st
     ``lines`` holds the landed lines visible now (file_name, line_no, value, ...).
     """
     base = table_path.rstrip("/")
-    new_lines = lines.join(loaded_files(spark, base), "file_name", "left_anti")
+    loaded = loaded_files(spark, base)
+    # One row per file: broadcast while small, so a file holding most of the
+    # lines is never gathered into one task by a shuffle on its name.
+    if loaded.count() <= BROADCAST_FILE_NAMES:
+        loaded = F.broadcast(loaded)
+    new_lines = lines.join(loaded, "file_name", "left_anti")
     run = _run_name()
     run_path = f"{base}/{run}"
     parse_bid_lines(new_lines).write.mode("errorifexists").parquet(run_path)
