@@ -14,6 +14,10 @@ from bidflow.functions.dates import epoch_seconds_ntz, hour_text, parse_bid_hour
 from bidflow.functions.markers import is_error
 from bidflow.sources.lines import bind_fields, is_data_line, with_fields
 from bidflow.sources.parallelism import spread
+from bidflow.storage import shared_dir
+
+# Copy lists up to this many rows are broadcast to the lines.
+BROADCAST_ROLES = 1_000_000
 
 
 def file_ingest_audit(lines: DataFrame) -> DataFrame:
@@ -59,6 +63,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
        fingerprint of its (line_no, value) pairs.
     2. Files with equal count and fingerprint form a group; the original is the
        earliest file (ties to the smaller name).  This works on one row per file.
+       The file-level pairs are checkpointed to the shared folder.
     3. A second pass keeps only the lines of group members, tags each with the
        member it is compared for, and checks every line number against the
        original's.  A group of n copies costs n - 1 comparisons, and a
@@ -77,11 +82,15 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.min(F.struct("file_modified", "file_name")).over(groups)["file_name"].alias("original_file_name"),
         F.count(F.lit(1)).over(groups).alias("members"),
     )
-    pairs = ranked.where((F.col("members") >= 2) & (F.col("file_name") != F.col("original_file_name")))
+    shared_dir(lines.sparkSession)
+    pairs = ranked.where((F.col("members") >= 2) & (F.col("file_name") != F.col("original_file_name"))).checkpoint()
     # Each line of a member or of its original, tagged with the member it is compared for.
     roles = pairs.select(F.col("file_name").alias("source"), F.col("file_name").alias("member"), F.lit(True).alias("is_member")).unionByName(
         pairs.select(F.col("original_file_name").alias("source"), F.col("file_name").alias("member"), F.lit(False).alias("is_member"))
     )
+    # Two rows per copy: broadcast while small, so no line is shuffled by file name.
+    if roles.count() <= BROADCAST_ROLES:
+        roles = F.broadcast(roles)
     tagged = lines.select(F.col("file_name").alias("source"), "line_no", "value").join(roles, "source")
     per_line = tagged.groupBy("member", "line_no").agg(
         F.count(F.when(F.col("is_member"), 1)).alias("m"),
