@@ -33,17 +33,17 @@ QUARANTINE_REASONS = ("blank", "header", "no_motel", "bad_date", "short", "long"
 def clean_line(value: Column | str = "value") -> Column:
     """Line text without a trailing carriage return and a leading byte-order mark."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(F.regexp_replace(value, "\r$", ""), f"^{BOM}", "")
+    return F.regexp_replace(F.regexp_replace(value, "\r\\z", ""), f"^{BOM}", "")
 
 
 # A price field: optional wrapping quotes (the closing one must match the
 # opening one), surrounding white space, then a decimal, NaN or Infinity.
-QUOTED_PRICE = r'^("?)\s*([+-]?(?:\d+\.?\d*|\.\d+|NaN|Infinity))\s*\1$'
+QUOTED_PRICE = r'^("?)\s*([+-]?(?:\d+\.?\d*|\.\d+|NaN|Infinity))\s*\1\z'
 
 
 def unquote(field: Column) -> Column:
     """Drop the double quotes of a field wholly wrapped in them."""
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
+    return F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
 
 
 def _text_field(field: Column) -> Column:

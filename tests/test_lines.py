@@ -66,3 +66,16 @@ def test_resent_files_need_every_line_equal(spark):
     late = _lines(spark, copy + near, datetime.datetime(2016, 1, 1, 2))
     got = [tuple(r) for r in resent_files(early.unionByName(late)).collect()]
     assert got == [("b-resend.csv", "b.csv", 2)]
+
+
+def test_only_one_trailing_carriage_return_and_whole_quotes_go(spark):
+    from pyspark.sql import functions as F
+
+    from bidflow.sources.lines import clean_line, price_field, unquote
+
+    values = ["a\r\r", "a\r", '"x"', '"x"\r', '"a\rb"', '"', '""', ' "1.5"', '"1.5"\r', '" 2 "']
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(clean_line("v").alias("c"), unquote(F.col("v")).alias("u"), price_field(F.col("v")).alias("p")).collect()
+    assert [r.c for r in rows] == ["a\r", "a", '"x"', '"x"', '"a\rb"', '"', '""', ' "1.5"', '"1.5"', '" 2 "']
+    assert [r.u for r in rows] == ["a\r\r", "a\r", "x", '"x"\r', "a\rb", '"', "", ' "1.5"', '"1.5"\r', " 2 "]
+    assert [r.p for r in rows] == [None, None, None, None, None, None, None, None, None, 2.0]
