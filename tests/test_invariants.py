@@ -93,3 +93,14 @@ def test_results_do_not_depend_on_ansi_mode(spark, tables):
         finally:
             spark.conf.set("spark.sql.ansi.enabled", previous)
     assert results[0] == results[1]
+
+
+def test_error_tests_agree(tables):
+    from bidflow.functions.markers import is_error, is_error_like, is_error_regex
+
+    bids = tables.bid_feed
+    assert _rows(quality.erroneous_counts_regex(bids)) == _rows(quality.erroneous_counts(bids))
+    disagree = bids.where(
+        (is_error("HU") != is_error_regex("HU")) | (is_error("HU") != is_error_like("HU"))
+    ).count()
+    assert disagree == 0
