@@ -19,9 +19,12 @@ from bidflow.schemas import TARGET_MARKETS
 def motel_table(motels: DataFrame) -> DataFrame:
     """One row per distinct motelId: motelId, motelName, country, copied as given.
 
-    Lines sharing an id are identical, so keeping any one is exact.
+    The motel list promises that lines sharing an id are identical copies, so
+    a plain ``distinct`` gives one row per id; unlike keeping the first line
+    per id, it is a hash aggregate on the key columns (combined map-side, no
+    sort), however many copies one motel has.
     """
-    return motels.select("motelId", "motelName", "country").dropDuplicates(["motelId"])
+    return motels.select("motelId", "motelName", "country").distinct()
 
 
 def enrich(bids: DataFrame, motels: DataFrame, how: str = "inner", columns: tuple[str, ...] = ("motelName",)) -> DataFrame:
