@@ -1,8 +1,9 @@
 """Parse landed bid-file lines into bid records, and quarantine the bad ones.
 
 A landed line is meant to be a headerless, comma-separated bid record.  The
-parser is a single projection of built-in string functions, so it runs inside
-whole-stage code generation on every executor: no Python per row.
+parser is built only from Spark's string functions (one split per line, one
+regular expression per field), so it runs on every executor without Python.
+Landed files are read split into blocks and numbered without a shuffle.
 
 Rules: a trailing carriage return and a leading byte-order mark are removed;
 blank lines and header lines (first field exactly ``motelId``) are skipped;
