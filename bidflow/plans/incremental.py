@@ -4,12 +4,17 @@ The table is a folder of run folders.  Each run writes the parsed rows of the
 files not loaded before into a new run folder; Spark's job commit drops a
 ``_SUCCESS`` marker there only when every task has finished, so a run that
 stops midway leaves a folder that readers ignore and whose files the next run
-loads again.  The set of loaded files is the union of the file names in
-committed run folders and a ledger of file names, written after the data;
-if a run stops between the two, the committed data alone still records it,
-so no file is loaded twice and none is skipped.  A file without data lines
-(blank or header only) adds no rows and is simply looked at again next run.  Each run reads the ledger
-(one row per file), not the table, to decide what is new.
+loads again.
+
+Which files are loaded is read from a ledger (one row per file) that each run
+writes after its data, from the file names of that committed data.  A run
+that stops between the two writes has committed data but no ledger entry;
+the next run then adds the file names of that run's own data, so no file is
+loaded twice and none is skipped.  A file without data lines (blank or header
+only) adds no rows and is simply looked at again by the next run.
+
+Files must land complete (written elsewhere, then moved into the landing
+folder), as a run takes every line visible when it starts.
 """
 
 from __future__ import annotations
