@@ -160,21 +160,21 @@ def market_price_spread(bids: DataFrame, rates: DataFrame, currency: str = DEFAU
     )
 
 
-def asof_eur_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """Bids converted at the latest usable rate at or before their hour.
-
-    The lookup is an equi-join on the hour against a forward-filled hour grid
-    (one row per hour of the rate span, built with a distributed
-    ``spark.range``); bids after the last usable hour take that hour's rate.
-    No bid is compared with more than one rate row.
+def asof_converted_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame | None:
+    """Bids converted at the latest usable rate at or before their hour, keyed by hour.
+
+    Columns: motelId, bid_hour, rate_hour, losa, price_eur; None when no hour
+    has a usable rate.  The lookup is an equi-join on the hour against a
+    forward-filled hour grid (one row per hour of the rate span, built with a
+    distributed ``spark.range``); bids after the last usable hour take that
+    hour's rate.  No bid is compared with more than one rate row.
     """
     usable = usable_rates(rates, currency)
     span = usable.agg(
         F.min("bid_hour").alias("lo"), F.max("bid_hour").alias("hi"), F.max_by("rate", "bid_hour").alias("hi_rate")
     ).first()
     if span is None or span["lo"] is None:
-        out_schema = "motelId string, bid_time string, losa string, price_eur decimal(29,3), rate_time string"
-        return spark.createDataFrame([], out_schema)
+        return None
     lo, hi, hi_rate = span["lo"], span["hi"], span["hi_rate"]
     order = Window.orderBy("bid_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     grid = (
@@ -196,15 +196,36 @@ def asof_eur_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, curren
         F.when(after, F.lit(hi_rate).cast("decimal(18,6)")).otherwise(F.col("grid_rate")).alias("rate"),
     )
     long = unpivot_markets(joined, ["motelId", "bid_hour", "rate_hour", "rate"])
-    return long.select(
-        "motelId",
-        hour_text("bid_hour").alias("bid_time"),
-        "losa",
-        convert_price("price_usd", "rate").alias("price_eur"),
-        hour_text("rate_hour").alias("rate_time"),
+    return long.select("motelId", "bid_hour", "rate_hour", "losa", convert_price("price_usd", "rate").alias("price_eur"))
+
+
+def asof_eur_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Bids converted at the latest usable rate at or before their hour, with the rate's hour.
+
+    Columns: motelId, bid_time, losa, price_eur, rate_time.
+    """
+    converted = asof_converted_bids(spark, bids, rates, currency)
+    if converted is None:
+        return spark.createDataFrame([], "motelId string, bid_time string, losa string, price_eur decimal(29,3), rate_time string")
+    return converted.select(
+        "motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_eur", hour_text("rate_hour").alias("rate_time")
     )
 
 
+def asof_rate_age_profile(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """How old the as-of rate is: converted prices counted per whole hour between bid and rate hour.
+
+    Age 0 means the bid's own hour had a usable rate; larger ages show how far
+    back the as-of conversion had to look, which tells whether it is safe to
+    convert bids whose hour has no rate.
+    """
+    converted = asof_converted_bids(spark, bids, rates, currency)
+    if converted is None:
+        return spark.createDataFrame([], "rate_age_hours bigint, price_count bigint")
+    ages = converted.select((F.col("bid_hour") - F.col("rate_hour")).alias("rate_age_hours"))
+    return ages.groupBy("rate_age_hours").agg(F.count(F.lit(1)).alias("price_count"))
+
+
 def bids_without_rate(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Valid target-market bids whose hour has no usable rate, with ``rate_status``.
 

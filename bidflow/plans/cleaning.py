@@ -65,6 +65,12 @@ def asof_eur_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.asof_eur_bids(spark, t.bid_feed, t.exchange_rates)
 
 
+def asof_rate_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-of converted prices counted by the age in hours of the rate they used."""
+    t = Tables(spark, tables_dir)
+    return pricing.asof_rate_age_profile(spark, t.bid_feed, t.exchange_rates)
+
+
 def bids_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid target-market bids whose hour has no usable EUR rate, with the reason."""
     t = Tables(spark, tables_dir)

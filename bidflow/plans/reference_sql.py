@@ -214,6 +214,10 @@ SELECT motelId, {_hour_text('bid_ts')} AS bid_time, losa,
        {_hour_text('rate_ts')} AS rate_time
 FROM a"""
 
+ASOF_RATE_AGE_PROFILE_SQL = f"""WITH {_rate_ctes()},{_priced()},
+a AS (SELECT v.bid_ts, u.bid_ts AS rate_ts FROM vlong v ASOF JOIN usable u ON v.bid_ts >= u.bid_ts)
+SELECT CAST(date_diff('hour', rate_ts, bid_ts) AS BIGINT) AS rate_age_hours, count(*) AS price_count FROM a GROUP BY ALL"""
+
 BIDS_WITHOUT_RATE_SQL = f"""WITH {_rate_ctes()},{_priced()}
 SELECT v.motelId, {_hour_text('v.bid_ts')} AS bid_time, v.losa, v.p AS price_usd,
        CASE WHEN r.value_count >= 2 THEN 'conflict' ELSE 'missing' END AS rate_status
@@ -483,6 +487,7 @@ def reference_sql() -> dict[str, str]:
         "wide_eur_bids": WIDE_EUR_BIDS_SQL,
         "market_price_spread": MARKET_PRICE_SPREAD_SQL,
         "asof_eur_bids": ASOF_EUR_BIDS_SQL,
+        "asof_rate_age_profile": ASOF_RATE_AGE_PROFILE_SQL,
         "bids_without_rate": BIDS_WITHOUT_RATE_SQL,
         "invalid_price_report": INVALID_PRICE_REPORT_SQL,
         "price_triple_counts": PRICE_TRIPLE_COUNTS_SQL,

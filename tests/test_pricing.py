@@ -100,3 +100,8 @@ def test_scaled_factor_and_invalid_prices(bids, rates):
     assert [r[3] for r in scaled] == [Decimal("-1.025"), Decimal("0.769"), Decimal("1.025")]
     reasons = sorted(tuple(r) for r in pricing.invalid_price_report(bids).collect())
     assert ("CA", "infinite", 1) in reasons and ("MX", "not_a_number", 1) in reasons and ("US", "too_large", 1) in reasons
+
+
+def test_asof_rate_ages(bids, rates):
+    got = sorted(tuple(r) for r in pricing.asof_rate_age_profile(bids.sparkSession, bids, rates).collect())
+    assert got == [(0, 3), (1, 2), (2, 2)]

@@ -68,6 +68,7 @@ QUERIES = {
     "bids_in_currency": cleaning.bids_in_currency,
     "motel_recommendation": analytics.motel_recommendation,
     "motel_price_volatility": analytics.motel_price_volatility,
+    "asof_rate_age_profile": cleaning.asof_rate_age_profile,
 }
 
 SQL = reference_sql()
