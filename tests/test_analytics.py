@@ -74,3 +74,18 @@ def test_price_changes_collapse_repeats(spark):
         ("m1", "US", "2016-01-01 00:00", Decimal("4.000"), None, None, None),
         ("m1", "US", "2016-01-01 03:00", Decimal("4.500"), "2016-01-01 00:00", Decimal("4.000"), Decimal("0.500")),
     ]
+
+
+def test_recommendation_ranks_by_average_with_enough_bids(spark, motels):
+    rows = []
+    rows += [("m1", h, "US", "10.000") for h in range(10)]
+    rows += [("m2", h, "US", "9.000" if h % 2 else "11.000") for h in range(12)]
+    rows += [("m3", h, "US", "5.000") for h in range(9)]
+    rows += [("m4", h, "US", "1.000") for h in range(20)]
+    conv = _converted(spark, rows)
+    got = [tuple(r) for r in analytics.motel_recommendation(conv, motels, k=5, min_bids=10).orderBy("country", "rank").collect()]
+    # m3 has too few bids, m4 has no country; m1 and m2 both average 10.000, and m2 has more bids.
+    assert got == [
+        ("US", "US", 1, "m2", "Two", 12, Decimal("10.000"), Decimal("9.000")),
+        ("US", "US", 2, "m1", "One", 10, Decimal("10.000"), Decimal("10.000")),
+    ]
