@@ -5,7 +5,8 @@ price_eur).  Each query reduces them with a map-side-combinable aggregate
 before any wider operation:
 
 * "pick the best row of a group" is ``min`` over a struct whose fields are the
-  sort keys, a partial aggregate, never a sort of the whole group;
+  sort keys: a partial aggregate combined in every task before the shuffle,
+  so no group is ever gathered whole;
 * "top k per group" is a ``row_number`` filter, which Spark plans with a
   partial WindowGroupLimit before the shuffle;
 * joins with the motel list happen after the bids are reduced per motel.
