@@ -123,7 +123,12 @@ def run_bid_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_daily_folders(eur: DataFrame, path: str) -> None:
-    """Write EUR bids as a Parquet table with one folder per bid day."""
+    """Write EUR bids as a Parquet table with one folder per bid day.
+
+    No shuffle is added: each task writes its own rows, sorted by day, so it
+    opens one file at a time, and bids that arrive in hour order keep the
+    number of files close to the number of tasks.
+    """
     eur.withColumn("bid_day", F.substring("bid_time", 1, 10)).write.mode("errorifexists").partitionBy("bid_day").parquet(path)
 
 
