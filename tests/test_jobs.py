@@ -85,3 +85,34 @@ def _group_lines(rows):
     for row in rows:
         groups.setdefault(row.file_name, []).append((row.line_no, row.value))
     return groups
+
+
+def test_enriched_stream_replays_a_batch_without_repeating_it(spark, scratch):
+    from bidflow.plans.jobs import FILE_ENRICHED_SCHEMA, enriched_from_bids
+    from bidflow.streaming.jobs import read_batch_output, run_enriched_file_stream
+
+    folder = data_dir("sf0.001")
+    t = Tables(spark, folder)
+    landing = os.path.join(scratch, "landing")
+    groups = _group_lines(t.bid_file_lines.collect())
+    names = sorted(groups)[:2]
+    for name in names:
+        target = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as handle:
+            handle.write("".join(value + "\n" for _, value in sorted(groups[name])))
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    run_enriched_file_stream(spark, landing, t.exchange_rates, t.motels, out, checkpoint, max_files_per_trigger=1)
+    # Simulate a stop after the last batch wrote its output but before the stream committed it.
+    commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    run_enriched_file_stream(spark, landing, t.exchange_rates, t.motels, out, checkpoint, max_files_per_trigger=1)
+    got = read_batch_output(spark, out, FILE_ENRICHED_SCHEMA)
+    lines = t.bid_file_lines.where(F.col("file_name").isin(names))
+    want = enriched_from_bids(parse_bid_lines(lines), t.exchange_rates, t.motels, keep=("file_name", "line_no"))
+    assert len(commits) == 2
+    assert len([d for d in os.listdir(out) if d.startswith("batch-")]) == 2
+    assert _rows(got) == _rows(want)
