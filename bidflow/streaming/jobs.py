@@ -112,14 +112,19 @@ def run_error_count_stream(
     The running counts live in the checkpoint's state store (no watermark, so
     no row is dropped as late; the state holds one row per hour and message).
     Each micro-batch writes the full current counts to a new folder
-    ``<output>/batch-<id>-<attempt>``; readers take the last committed batch,
+    ``<output>/batch-<id>-<attempt>`` unless that batch id is already
+    committed (a replay after a stop); readers take the last committed batch,
     so nothing is ever overwritten.
     """
     bids = parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger), keep=())
     counts = erroneous_counts(bids)
 
+    base = output_dir.rstrip("/")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        if batch_id in _batch_folders(spark, base):
+            return
+        batch.write.mode("errorifexists").parquet(f"{base}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     _run_available(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint_dir)
 
