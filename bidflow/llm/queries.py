@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import archive, lengths, packing, pieces, quality
+from bidflow.llm import archive, fingerprints, lengths, lines, near_duplicates, packing, pieces, quality
 from bidflow.storage import fresh_dir
 
 
@@ -54,3 +54,38 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact histogram of document lengths in tokens, with totals for every context limit."""
     return lengths.length_histogram(lengths.token_counts(table(spark, sf_dir, "documents"), lengths.ranks_path()))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates."""
+    return near_duplicates.near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def line_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without lines that repeat an earlier one."""
+    return lines.drop_repeated_lines(table(spark, sf_dir, "documents")).select("doc_id", "n_lines_removed", "text")
+
+
+def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy whose last third comes from the next document."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    signed = fingerprints.with_fingerprint(documents, "text", "fingerprint")
+    order = fingerprints.next_ids(documents, "doc_id")
+    cuts = documents.select("doc_id", F.floor(F.char_length("text") / 3).cast("int").alias("cut")).join(order, "doc_id")
+    following = signed.withColumnRenamed("doc_id", "next_id").join(cuts, "next_id")
+    following = following.select(
+        "doc_id", "cut", F.substring("text", F.lit(1), F.col("cut")).alias("head"), F.col("fingerprint").alias("next_fingerprint")
+    )
+    n_chars = F.char_length("text")
+    edited = signed.join(following, "doc_id").withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), n_chars - F.col("cut")), F.col("head"))
+    )
+    return fingerprints.with_fingerprint(edited, "edited", "edited_fingerprint").select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
