@@ -70,7 +70,7 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each word ``data[start:end]``."""
+    """Hash of each slice ``data[start:end]``; slices may overlap, but starts and ends must both ascend."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):

@@ -129,3 +129,10 @@ def quality_verdicts(
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual_text, F.lit(False)))
         .drop("own", "overall")
     )
+
+
+def drop_low_quality(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
+    """The documents that ``quality_verdicts`` keeps, with all their columns; rows with null or repeated ids are judged by their own text."""
+    keyed = df.withColumn("_key", F.xxhash64(id_col, text_col, language_col))
+    kept = quality_verdicts(keyed, model, "_key", text_col, language_col).filter("kept").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").drop("_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import archive, fingerprints, lengths, lines, near_duplicates, packing, pieces, quality
+from bidflow.llm import archive, fingerprints, lengths, lines, near_duplicates, packing, passages, pieces, quality, substrings
 from bidflow.storage import fresh_dir
 
 
@@ -89,3 +89,18 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def passage_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, and a digest of the others."""
+    found = passages.drop_repeated_passages(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def substring_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes of every document repeat earlier ones, in how many runs, and a digest of the others."""
+    found = substrings.repeated_strings(table(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
