@@ -75,13 +75,13 @@ def compare_segments(entries: Entries) -> np.ndarray:
 RULE = Rule(WINDOW_WORDS, ANCHOR_WORDS, False, word_values, compare_segments)
 
 
-def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
     """``id_col``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
 
     A word is removed if it lies in 13 consecutive words that also stand in a
     document with a smaller id.  The input decides, not what is left of it.
     The kept words are joined by one space.  Null texts are empty.  Rows that
-    repeat an id count as one document, a null id as the smallest.
+    repeat an id count as one document, a null id as the smallest.  ``limits`` are those of ``repeated_windows``.
     """
 
     def rows(ids: list, texts: list[str], values: list[np.ndarray], marks: list[np.ndarray]) -> pa.Table:
@@ -97,4 +97,4 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table({"id": pa.array(ids, pa.int64()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_text": pa.array(kept, pa.string())})
 
     schema = "id long, n_words long, n_removed long, kept_text string"
-    return repeated_windows(df, RULE, rows, schema, id_col, text_col).withColumnRenamed("id", id_col)
+    return repeated_windows(df, RULE, rows, schema, id_col, text_col, **limits).withColumnRenamed("id", id_col)

@@ -23,7 +23,7 @@ from bidflow.llm.repeats import Entries, Rule, covered, repeated_windows
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
 # Segments are transformed in batches of about this size.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 100_000
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -53,7 +53,7 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if fresh.all():
             return order
         key = rank * n + rank[np.minimum(place + reach, ends)]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         reach *= 2
 
 
@@ -62,7 +62,7 @@ def short_borders(order: np.ndarray, data: np.ndarray, marks: np.ndarray, length
     n = len(order)
     # The transform: the symbol before each suffix.  End marks are never extended to.
     before = order - 1
-    symbol = np.where(marks[before], -1, data[before].astype(np.int64))
+    symbol = np.where(marks[before], -1, data[before].astype(np.int16))
     by_symbol = np.argsort(symbol, kind="stable")
     moved = np.empty(n, np.int64)  # the row of the suffix that is one symbol longer
     moved[by_symbol] = np.arange(n)
@@ -109,11 +109,11 @@ def compare_segments(entries: Entries) -> np.ndarray:
         batch = order[at:upto]
         at = upto
         sizes = entries.sizes[batch]
-        parts = [entries.values[e - n : e] for e, n in zip(ends[batch], sizes)]
-        data = np.concatenate([x for part in parts for x in (part, np.zeros(1, np.uint8))])
         own_ends = np.cumsum(sizes + 1) - 1
         end_of = np.repeat(own_ends, sizes + 1)
-        is_mark = end_of == np.arange(len(data))
+        is_mark = end_of == np.arange(len(end_of))
+        data = np.zeros(len(end_of), np.uint8)
+        data[~is_mark] = entries.values[np.repeat(ends[batch] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
         suffixes = suffix_order(data, end_of)
         border = short_borders(suffixes, data, is_mark, WINDOW_BYTES)
         # A class of equal windows lies between two borders; its earliest window is no repeat.
@@ -130,7 +130,7 @@ def compare_segments(entries: Entries) -> np.ndarray:
 RULE = Rule(WINDOW_BYTES, ANCHOR_BYTES, True, utf8, compare_segments)
 
 
-def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
     """``id_col``, ``n_bytes``, ``spans``, ``kept``, ``kept_text`` and ``text_md5`` of every document.
 
     ``spans`` are start and end of each removed run of bytes, ``kept`` the other
@@ -141,7 +141,7 @@ def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     in a document with a smaller id, or before in the same document.  Repeats
     may overlap.  The input decides, not what is left of it.  Null texts are
     empty.  Rows that repeat an id count as documents in the order of their
-    texts, a null id as the smallest.
+    texts, a null id as the smallest.  ``limits`` are those of ``repeated_windows``.
     """
 
     def rows(ids: list, texts: list[str], values: list[np.ndarray], marks: list[np.ndarray]) -> pa.Table:
@@ -167,7 +167,7 @@ def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
 
     schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_text string, text_md5 string"
-    return repeated_windows(df, RULE, rows, schema, id_col, text_col).withColumnRenamed("id", id_col)
+    return repeated_windows(df, RULE, rows, schema, id_col, text_col, **limits).withColumnRenamed("id", id_col)
 
 
 def drop_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
