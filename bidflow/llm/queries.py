@@ -72,9 +72,10 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     signed = fingerprints.with_fingerprint(documents, "text", "fingerprint")
     order = fingerprints.next_ids(documents, "doc_id")
     cuts = documents.select("doc_id", F.floor(F.char_length("text") / 3).cast("int").alias("cut")).join(order, "doc_id")
-    following = signed.withColumnRenamed("doc_id", "next_id").join(cuts, "next_id")
+    # The same columns on the same key as below, so that one exchange serves both joins.
+    following = signed.alias("after").join(cuts.alias("order"), F.col("after.doc_id") == F.col("order.next_id"))
     following = following.select(
-        "doc_id", "cut", F.substring("text", F.lit(1), F.col("cut")).alias("head"), F.col("fingerprint").alias("next_fingerprint")
+        "order.doc_id", "cut", F.substring("text", F.lit(1), F.col("cut")).alias("head"), F.col("fingerprint").alias("next_fingerprint")
     )
     n_chars = F.char_length("text")
     edited = signed.join(following, "doc_id").withColumn(
