@@ -60,7 +60,10 @@ def similar_groups(items: DataFrame, keys_of: Callable[[str], np.ndarray], simil
             involved = pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))).distinct()
             texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{path}/texts")
             texts = spark.read.parquet(f"{path}/texts")
-        compared = _compare(pairs, texts, similar)
+        if step == 0:
+            compared = _compare_sparingly(pairs, texts, similar)
+        else:
+            compared = _compare(pairs, texts, similar)
         compared.write.parquet(f"{path}/compared/{step}")
         compared = spark.read.parquet(f"{path}/compared/{step}")
         links = compared if links is None else links.unionByName(compared)
@@ -83,3 +86,25 @@ def _compare(pairs: DataFrame, texts: DataFrame, similar: Callable[[str, str], b
     heads = texts.select(F.col("id").alias("head"), F.col("text").alias("head_text"))
     joined = pairs.join(texts, "id").join(heads, "head").select("id", "head", "text", "head_text")
     return joined.mapInArrow(judge, "id long, head long, similar boolean")
+
+
+def _compare_sparingly(pairs: DataFrame, texts: DataFrame, similar: Callable[[str, str], bool]) -> DataFrame:
+    """Verdicts on all pairs, without comparing texts that are linked already.
+
+    Each text first meets only the least of its heads, which links most of a
+    large group.  Pairs that are then in one group count as similar; the others
+    are compared.
+    """
+    spark, path = pairs.sparkSession, fresh_dir(pairs.sparkSession, "compared")
+    _compare(pairs.groupBy("id").agg(F.min("head").alias("head")), texts, similar).write.parquet(f"{path}/first")
+    first = spark.read.parquet(f"{path}/first")
+    groups = connected_components(first.filter("similar").select(F.col("id").alias("a"), F.col("head").alias("b")))
+    rest = (
+        pairs.join(first, ["id", "head"], "left_anti")
+        .join(groups.withColumnRenamed("component", "own"), "id", "left")
+        .join(groups.select(F.col("id").alias("head"), F.col("component").alias("other")), "head", "left")
+        .select("id", "head", (F.coalesce("own", "id") == F.coalesce("other", "head")).alias("similar"))
+    )
+    rest.write.parquet(f"{path}/rest")
+    rest = spark.read.parquet(f"{path}/rest")
+    return first.unionByName(rest.filter("similar")).unionByName(_compare(rest.filter("not similar").drop("similar"), texts, similar))
