@@ -169,7 +169,8 @@ def approx_distinct_motels_per_hour(bids: DataFrame, lg_config_k: int = 14) -> D
     per_text = (
         bids.where(F.col("motelId").isNotNull())
         .groupBy("bidDate")
-        .agg(F.hll_sketch_agg("motelId", lg_config_k).alias("sketch"))
+        # Sketches skip empty text, so every id gets a letter.
+        .agg(F.hll_sketch_agg(F.concat(F.lit("m"), "motelId"), lg_config_k).alias("sketch"))
     )
     per_hour = (
         per_text.select(parse_bid_hour("bidDate").alias("bid_hour"), "sketch")

@@ -57,5 +57,5 @@ def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     lo, hi = span["lo"], span["hi"]
     for fraction in (*LOAD_RUN_FRACTIONS, 1.0):
         cutoff = lo + (hi - lo) * fraction
-        load_new_files(spark, lines.where(F.col("file_modified") <= F.lit(cutoff)), table_path)
+        load_new_files(spark, lines.where(F.col("file_modified") <= F.lit(cutoff.isoformat()).cast("timestamp_ntz")), table_path)
     return read_loaded_table(spark, table_path)

@@ -9,8 +9,11 @@ so what is written reads back unchanged with :func:`read_csv_output`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DELIMITER = ","
+# Stands for quoted empty text while a file is read; the reader takes plain empty text for null.
+_EMPTY = "\x00empty\x00"
 
 _WRITE_OPTIONS = {
     "sep": DELIMITER,
@@ -52,5 +55,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
 
 
 def read_csv_output(spark: SparkSession, path: str, schema, header: bool = False) -> DataFrame:
-    """Read back a folder written by :func:`write_csv` with the schema it was written with."""
-    return read_csv_table(spark, path, schema, header=header, multiline=True)
+    """Read back a folder written by :func:`write_csv` with the schema it was written with.
+
+    Values may hold any line breaks.  Empty text comes back as empty text, and
+    null as null.
+    """
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS).option("multiLine", "true").option("lineSep", "\n")
+    rows = reader.option("emptyValue", _EMPTY).option("header", "true" if header else "false").csv(path)
+    texts = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    return rows.withColumns({c: F.when(rows[c] == _EMPTY, "").otherwise(rows[c]) for c in texts})

@@ -42,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system its scheme names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` that hold a ``_SUCCESS`` marker (committed Spark writes), sorted."""
     jvm = spark.sparkContext._jvm

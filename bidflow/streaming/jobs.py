@@ -31,6 +31,10 @@ from bidflow.schemas import BID_SCHEMA
 from bidflow.sources.lines import landed_text, number_lines, parse_bid_lines
 from bidflow.storage import committed_subfolders
 
+# Files are read however long ago they were dated; by default Spark skips those
+# dated a week before the newest one.
+MAX_FILE_AGE = "36500d"
+
 COUNT_SCHEMA = "bidDate string, HU string, error_count bigint"
 
 
@@ -41,7 +45,7 @@ def landed_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     (see :func:`bidflow.sources.lines.number_lines` for turning them into
     file names and line numbers inside a micro-batch).
     """
-    reader = spark.readStream.format("text").option("path", landing_dir).option("latestFirst", "false")
+    reader = spark.readStream.format("text").option("path", landing_dir).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return landed_text(reader)
@@ -49,7 +53,7 @@ def landed_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 def bid_record_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Bid records from Parquet files landing in ``folder`` (matching ``glob``), with the fixed schema."""
-    reader = spark.readStream.schema(BID_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(BID_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidflow.sources.tables import Tables
-from bidflow.storage import fresh_dir
+from bidflow.storage import fresh_dir, is_folder
 from bidflow.streaming.jobs import run_eur_bid_stream
 
 
@@ -16,6 +16,9 @@ def stream_eur_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     base = fresh_dir(spark, "stream-eur-bids")
     rates = Tables(spark, tables_dir).exchange_rates
+    # A stream reads folders: that of the part files, or the one that holds the table's only file.
+    feed = f"{tables_dir}/bid_feed.parquet"
+    source, glob = (feed, "*.parquet") if is_folder(spark, feed) else (tables_dir, "bid_feed.parquet")
     for _ in range(2):
-        run_eur_bid_stream(spark, tables_dir, rates, f"{base}/out", f"{base}/checkpoint", glob="bid_feed.parquet")
+        run_eur_bid_stream(spark, source, rates, f"{base}/out", f"{base}/checkpoint", glob=glob)
     return spark.read.parquet(f"{base}/out")
