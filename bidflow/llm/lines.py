@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import mix, run_hashes
-from bidflow.llm.similar import similar_groups
+from bidflow.llm.similar import SIMILARITY, similar_groups
 
 SHINGLE_CHARS = 8
-SIMILARITY = 0.8
 # Lines that share 0.8 of their shingles agree in one of ten keys of four least
 # shingles with a chance of over 0.99.
 BANDS, ROWS = 10, 4
@@ -62,7 +61,7 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     key, text, order = F.xxhash64("_line"), F.col(text_col), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     lines = df.filter(text.isNotNull()).select(order.alias("at"), F.posexplode(F.split(text, "\n")).alias("line_no", "_line"))
     lines = lines.filter(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
-    groups = similar_groups(lines.select(key.alias("id"), F.col("_line").alias("text")), line_keys, similar_lines)
+    groups = similar_groups(lines.select(key.alias("id"), F.col("_line").alias("text")), line_shingles, line_keys, similar_lines)
     # Only lines with a second one like them, near or equal, need to be looked up.
     places = lines.select(key.alias("id"), F.struct("at", "line_no").alias("place"))
     firsts = places.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("times")).join(groups, "id")

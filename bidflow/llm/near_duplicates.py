@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import mix, run_hashes, utf8, word_bounds, word_hashes
-from bidflow.llm.similar import similar_groups
+from bidflow.llm.similar import SIMILARITY, similar_groups
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
 # Keys per text and least shingles per key.  Texts that share 0.8 of their
 # shingles agree in one of 48 keys of ten with a chance of over 0.99; texts that
 # share a third agree with one of under 0.001.
@@ -111,7 +110,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     A null text counts as empty.  Documents without an id are left out.
     """
     items = df.select(df[id_col].cast("long").alias("id"), df[text_col].alias("text"))
-    return similar_groups(items, document_keys, near_duplicate).withColumnRenamed("id", id_col)
+    return similar_groups(items, labelled_shingles, document_keys, near_duplicate).withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,10 +1,12 @@
 """Groups of similar texts: banded signatures name candidates, an exact comparison decides, links join into groups.
 
-Each text has several keys; texts that share a key meet in a bucket.  Every
-member is compared with the bucket's member of least id only, so a bucket of
-``n`` similar texts costs ``n`` comparisons.  Members that differ from it form
-the bucket again without it and meet its next 2, 4, 8, ... members, until every
-member has been linked or has met all before it.
+A text is a set of shingles and has several keys; texts that share a key meet
+in a bucket, where every member is compared with the one of least id.  That
+settles groups of similar texts with one comparison for each.  Members of
+buckets that it does not settle, such as texts around a common passage, meet
+again by their rarest shingles.  Two sets of which 0.8 is common share one of
+the rarest of either, which a common passage is not, so few pairs are left to
+compare and no similar one is missed.
 """
 
 from __future__ import annotations
@@ -13,19 +15,30 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidflow.llm.components import connected_components
 from bidflow.storage import fresh_dir
 
 
-def similar_groups(items: DataFrame, keys_of: Callable[[str], np.ndarray], similar: Callable[[str, str], bool]) -> DataFrame:
+# Similar texts share at least this part of the shingles that either has.
+SIMILARITY = 0.8
+
+
+def similar_groups(
+    items: DataFrame,
+    shingles_of: Callable[[str], np.ndarray],
+    keys_of: Callable[[str], np.ndarray],
+    similar: Callable[[str, str], bool],
+) -> DataFrame:
     """``id`` and ``group_id`` (the least id of the group) of every distinct id of ``items`` (``id`` long, ``text``).
 
-    Equal texts always share a group and count as one text from then on.  A
-    null text counts as empty.  Rows without an id are left out; rows that
-    repeat an id must repeat its text.  No items give no rows.
+    ``shingles_of`` gives distinct values; texts for which ``similar`` holds must
+    have ``SIMILARITY`` of them in common.  Equal texts always share a group and
+    count as one text from then on.  A null text counts as empty.  Rows without
+    an id are left out; rows that repeat an id must repeat its text.  No items
+    give no rows.
     """
     spark, path = items.sparkSession, fresh_dir(items.sparkSession, "similar")
     texts = items.filter("id is not null").select("id", F.coalesce("text", F.lit("")).alias("text"))
@@ -43,40 +56,67 @@ def similar_groups(items: DataFrame, keys_of: Callable[[str], np.ndarray], simil
 
     members = signed.join(firsts, (signed["digest"] == firsts["digest"]) & (signed["id"] == firsts["first"]), "left_semi")
     members = members.dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
-    step, links = 0, None
-    while True:
-        members = members.repartition("key")  # one exchange serves the heads and the join with them
-        if step == 0:
-            heads = members.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("size")).filter("size > 1").drop("size")
-        else:
-            place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-            heads = members.withColumn("place", place).filter(F.col("place") <= 2**step).select("key", F.col("id").alias("head"))
-        members.join(heads, "key").filter("id > head").write.parquet(f"{path}/members/{step}")
-        members = spark.read.parquet(f"{path}/members/{step}")
-        pairs = members.select("id", "head").distinct()
-        if members.isEmpty():
-            break
-        if step == 0:
-            involved = pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))).distinct()
-            texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{path}/texts")
-            texts = spark.read.parquet(f"{path}/texts")
-        if step == 0:
-            compared = _compare_sparingly(pairs, texts, similar)
-        else:
-            compared = _compare(pairs, texts, similar)
-        compared.write.parquet(f"{path}/compared/{step}")
-        compared = spark.read.parquet(f"{path}/compared/{step}")
-        links = compared if links is None else links.unionByName(compared)
-        met = members.join(compared, ["id", "head"]).groupBy("key", "id").agg(F.max("similar").alias("linked"))
-        members = met.filter("not linked").join(members.select("key", F.col("head").alias("id")), ["key", "id"], "left_anti").select("id", "key")
-        step += 1
-    if links is None:
-        return copies.select("id", F.col("first").alias("group_id"))
-    groups = connected_components(links.filter("similar").select(F.col("id").alias("a"), F.col("head").alias("b")))
+    members = members.repartition("key")  # one exchange serves the heads and the join with them
+    heads = members.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("size")).filter("size > 1").drop("size")
+    members.join(heads, "key").filter("id > head").write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    involved = members.select(F.explode(F.array("id", "head")).alias("id")).distinct()
+    texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    _compare_sparingly(members.select("id", "head").distinct(), texts, similar).write.parquet(f"{path}/compared")
+    compared = spark.read.parquet(f"{path}/compared")
+    groups = connected_components(compared.filter("similar").select(F.col("id").alias("a"), F.col("head").alias("b")))
+
+    unsettled = members.join(compared.filter("not similar"), ["id", "head"]).select("key").distinct()
+    unsettled = members.join(unsettled, "key", "left_semi").select(F.explode(F.array("id", "head")).alias("id")).distinct()
+    pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of)
+    _compare(pairs, texts, similar).filter("similar").write.parquet(f"{path}/linked")
+    links = spark.read.parquet(f"{path}/linked").select(F.col("id").alias("a"), F.col("head").alias("b"))
+    groups = connected_components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     groups = groups.withColumnRenamed("id", "first")
     return copies.join(groups, "first", "left").select("id", F.coalesce("component", "first").alias("group_id"))
 
 
+def _pairs_by_rarest_shingles(texts: DataFrame, groups: DataFrame, shingles_of: Callable[[str], np.ndarray]) -> DataFrame:
+    """``id`` and ``head`` of all pairs that may be similar and are not in one group yet.
+
+    All shingles are put in one order, from rare to frequent.  Sets of ``m`` and
+    ``n`` shingles that are similar have ``s * (m + n) / (1 + s)`` in common, so
+    at the first common one each has at least so many to come.
+    """
+    spark, path = texts.sparkSession, fresh_dir(texts.sparkSession, "shingles")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [shingles_of(text.as_py()).view(np.int64) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    def common(both: Column) -> Column:
+        return F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+
+    texts.select("id", "text").mapInArrow(split, "id long, shingles array<long>").write.parquet(f"{path}/all")
+    shingles = spark.read.parquet(f"{path}/all").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    shared = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1"), "key")
+    # Counted from the frequent end, as shingles of one text only come first and meet nobody.
+    to_come = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("times"), F.desc("key")))
+    rarest = shared.withColumn("to_come", to_come).filter(F.col("to_come") >= common(F.col("n") * (1 + SIMILARITY)))
+    rarest = rarest.join(groups, "id", "left").select("key", "id", "n", "to_come", F.coalesce("component", "id").alias("component"))
+    rarest.write.parquet(f"{path}/rarest")
+    rarest = spark.read.parquet(f"{path}/rarest")
+    mixed = rarest.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    longer = rarest.join(mixed.select("key"), "key", "left_semi")
+    # The shorter set of a pair has even more in common, which leaves fewer shingles to look up.
+    shorter = longer.filter(F.col("to_come") >= common(F.col("n") * 2))
+    shorter = shorter.select("key", *[F.col(c).alias(f"short_{c}") for c in ("id", "n", "to_come", "component")])
+    return (
+        longer.join(shorter, "key")
+        .filter("component != short_component and struct(short_n, short_id) < struct(n, id)")
+        .filter(F.least("to_come", "short_to_come") >= common(F.col("n") + F.col("short_n")))
+        .select("id", F.col("short_id").alias("head"))
+        .distinct()
+    )
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, similar: Callable[[str, str], bool]) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -56,6 +57,24 @@ def test_near_duplicate_groups(spark):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_edited_copies_match_brute_force(spark):
+    """A cloud of copies with few or many changed words: many pairs lie just above or below the threshold."""
+    words, rng, rows = text(20, 80), random.Random(21), []
+    for i in range(150):
+        own = list(words)
+        for at in rng.sample(range(80), rng.randint(0, 7)):
+            own[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(own[: rng.choice([80, 80, 75])])))
+    rows += [(200 + i, " ".join(words[:50] + text(30 + i, 30))) for i in range(40)]  # a common passage alone links nobody
+    shingles, expected = {i: labelled_shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    for a, b in itertools.combinations(shingles, 2):
+        if aligned_similarity(shingles[a], shingles[b]) >= 0.8 and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = {i: low if g == high else g for i, g in expected.items()}
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in got.collect()} == expected
+
+
 def test_repeated_lines(spark):
     line = " ".join(text(5, 30))
     other = " ".join(text(6, 30))
