@@ -51,6 +51,12 @@ def parse_rate(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast(RATE_DECIMAL))
 
 
+def parse_exact_rate(text: Column | str) -> Column:
+    """A trimmed finite decimal rate with up to 18 decimals, to tell rates apart before they are rounded, else NULL."""
+    trimmed = strip_space(text)
+    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("decimal(38,18)"))
+
+
 def is_valid_price(price: Column | str) -> Column:
     """Non-NULL, finite and below 10^12 in absolute value; zero and negatives are valid."""
     price = _col(price)
@@ -78,12 +84,19 @@ def convert_price(price: Column | str, rate: Column | str, factor: float | str |
     """``price * rate [* factor]`` in exact decimals, rounded half to even to 3 places.
 
     ``price`` is a double (taken to 6 places), ``rate`` a DECIMAL(18,6).  The
-    optional factor is applied before the single final rounding.
+    optional factor (up to 3 decimals) is applied before the single final rounding.
     """
-    rate = _col(rate)
-    if factor is not None:
-        rate = rate * factor_literal(factor)
-    return F.bround(to_price_decimal(price) * rate, 3).cast(MONEY_DECIMAL)
+    price, rate = to_price_decimal(price), _col(rate)
+    if factor is None:
+        return F.bround(price * rate, 3).cast(MONEY_DECIMAL)
+    # The whole product needs over 38 digits, which Spark would cut.  Whole and
+    # fractional units are multiplied apart; an even number of thousandths is
+    # set aside, which changes no tie, and the small rest is rounded.
+    rate = rate * factor_literal(factor)
+    fraction = (price % F.lit(1)).cast("decimal(6,6)")
+    units = (price - fraction).cast("decimal(12,0)") * rate
+    rest = units % F.lit("0.002").cast("decimal(4,3)")
+    return ((units - rest).cast(MONEY_DECIMAL) + F.bround(rest + fraction * rate, 3)).cast(MONEY_DECIMAL)
 
 
 def factor_literal(factor: float | str) -> Column:

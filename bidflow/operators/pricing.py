@@ -233,9 +233,7 @@ def bids_without_rate(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT
     Together with the converted bids these cover every valid price.
     """
     hourly = hourly_bids(bids).where(any_valid_price())
-    joined = hourly.join(hourly_rate_values(rates, currency), "bid_hour", "left").where(
-        F.col("conflict").isNull() | F.col("conflict")
-    )
+    joined = hourly.join(hourly_rate_values(rates, currency), "bid_hour", "left").where(F.col("rate").isNull())
     status = F.when(F.col("conflict"), F.lit("conflict")).otherwise(F.lit("missing"))
     long = unpivot_markets(joined.withColumn("rate_status", status), ["motelId", "bid_hour", "rate_status"])
     return long.select("motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_usd", "rate_status")

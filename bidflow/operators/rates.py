@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import hour_text, parse_bid_hour
-from bidflow.functions.numbers import bround_double, parse_double_text, parse_rate
-from bidflow.schemas import DEFAULT_CURRENCY, RATE_REPORT_FACTOR
+from bidflow.functions.numbers import bround_double, parse_double_text, parse_exact_rate
+from bidflow.schemas import DEFAULT_CURRENCY, RATE_DECIMAL, RATE_REPORT_FACTOR
 
 RATE_COLUMNS = ("ValidFrom", "CurrencyName", "CurrencyCode", "ExchangeRate")
 
 
 def rate_candidates(rates: DataFrame, currency: str | None = DEFAULT_CURRENCY) -> DataFrame:
-    """Numeric rate values per valid hour: CurrencyCode, bid_hour, rate DECIMAL(18,6).
+    """Numeric rate values per valid hour: CurrencyCode, bid_hour, and the rate as exact as it was given.
 
     With ``currency`` set, only lines whose code equals it exactly; with None,
     every line with a non-NULL code.
@@ -28,7 +28,7 @@ def rate_candidates(rates: DataFrame, currency: str | None = DEFAULT_CURRENCY) -
     keep = code.isNotNull() if currency is None else (code == F.lit(currency))
     return (
         rates.where(keep)
-        .select("CurrencyCode", parse_bid_hour("ValidFrom").alias("bid_hour"), parse_rate("ExchangeRate").alias("rate"))
+        .select("CurrencyCode", parse_bid_hour("ValidFrom").alias("bid_hour"), parse_exact_rate("ExchangeRate").alias("rate"))
         .where(F.col("bid_hour").isNotNull() & F.col("rate").isNotNull())
     )
 
@@ -39,13 +39,14 @@ def hourly_rate_values(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> Da
     Equal numbers in other text ('0.9045', '0.90450') are one value.  An hour
     has exactly one value when its least and greatest values are equal, so a
     single min/max aggregate (one shuffle) decides it; a conflict hour has no
-    usable rate.  Columns: bid_hour, conflict, rate.
+    usable rate, nor has one whose value does not fit DECIMAL(18,6).
+    Columns: bid_hour, conflict, rate.
     """
     return (
         rate_candidates(rates, currency)
         .groupBy("bid_hour")
         .agg(F.min("rate").alias("lo"), F.max("rate").alias("hi"))
-        .select("bid_hour", (F.col("lo") != F.col("hi")).alias("conflict"), F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("rate"))
+        .select("bid_hour", (F.col("lo") != F.col("hi")).alias("conflict"), F.when(F.col("lo") == F.col("hi"), F.col("lo").try_cast(RATE_DECIMAL)).alias("rate"))
     )
 
 
@@ -55,7 +56,7 @@ def usable_rates(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFram
     The text is formatted here, once per hour, so that a join with the bids
     carries it to every bid instead of formatting it per bid.
     """
-    usable = hourly_rate_values(rates, currency).where(~F.col("conflict"))
+    usable = hourly_rate_values(rates, currency).where(F.col("rate").isNotNull())
     return usable.select("bid_hour", "rate", hour_text("bid_hour").alias("bid_time"))
 
 
@@ -99,14 +100,14 @@ def rate_lines_from_text(lines: DataFrame, factor: float = RATE_REPORT_FACTOR, v
 
 
 def rate_conflicts(rates: DataFrame) -> DataFrame:
-    """Currency hours with two or more distinct numeric rate values."""
+    """Currency hours with two or more distinct numeric rate values; an extreme of 10^12 or more is shown as NULL."""
     return (
         rate_candidates(rates, None)
         .groupBy("CurrencyCode", "bid_hour")
         .agg(
             F.count_distinct("rate").alias("value_count"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
+            F.min("rate").try_cast(RATE_DECIMAL).alias("min_rate"),
+            F.max("rate").try_cast(RATE_DECIMAL).alias("max_rate"),
         )
         .where(F.col("value_count") >= 2)
         .select("CurrencyCode", hour_text("bid_hour").alias("bid_time"), "value_count", "min_rate", "max_rate")
@@ -121,7 +122,7 @@ def rate_gaps(spark: SparkSession, rates: DataFrame, currency: str = DEFAULT_CUR
     bounds pass through the driver.
     """
     hourly = hourly_rate_values(rates, currency)
-    usable = hourly.where(~F.col("conflict"))
+    usable = hourly.where(F.col("rate").isNotNull())
     bounds = usable.agg(F.min("bid_hour").alias("lo"), F.max("bid_hour").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "bid_time string, gap_status string")

@@ -34,7 +34,7 @@ def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines per whole hour of delay between their bid hour and their file landing."""
-    parsed = parse_bid_lines(Tables(spark, tables_dir).bid_file_lines, keep=("file_name", "line_no", "file_modified"))
+    parsed = parse_bid_lines(Tables(spark, tables_dir).bid_file_lines, keep=("file_modified",), columns=("bidDate",))
     return ops.lateness_profile(parsed)
 
 

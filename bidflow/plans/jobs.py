@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bidflow.operators.motels import enrich
 from bidflow.operators.pricing import converted_bids, eur_bids
 from bidflow.operators.quality import erroneous_counts
+from bidflow.schemas import TARGET_MARKETS
 from bidflow.sources.csv import read_csv_output, write_csv
 from bidflow.sources.lines import parse_bid_lines, read_landed_files
 from bidflow.sources.tables import Tables, read_bids, read_lines, read_motels, read_rates
@@ -96,11 +97,12 @@ def bid_files_job(
         lines = read_landed_files(spark, lines_path)
     else:
         raise ValueError(f"unsupported lines format: {lines_format}")
-    bids = parse_bid_lines(lines)
+    errors = erroneous_counts(parse_bid_lines(lines, keep=(), columns=("bidDate", "HU")))
+    bids = parse_bid_lines(lines, columns=("motelId", "bidDate", "HU", *TARGET_MARKETS))
     rates = read_rates(spark, rates_path, input_format)
     motels = read_motels(spark, motels_path, input_format)
     enriched = enriched_from_bids(bids, rates, motels, keep=("file_name", "line_no"))
-    _, aggregated = write_job_outputs(spark, erroneous_counts(bids), enriched, output_base)
+    _, aggregated = write_job_outputs(spark, errors, enriched, output_base)
     return read_csv_output(spark, aggregated, FILE_ENRICHED_SCHEMA)
 
 
@@ -125,11 +127,10 @@ def run_bid_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_daily_folders(eur: DataFrame, path: str) -> None:
     """Write EUR bids as a Parquet table with one folder per bid day.
 
-    No shuffle is added: each task writes its own rows, sorted by day, so it
-    opens one file at a time, and bids that arrive in hour order keep the
-    number of files close to the number of tasks.
+    Bids are brought together by day first, so a small day is one file; a large
+    day is split over several tasks.
     """
-    eur.withColumn("bid_day", F.substring("bid_time", 1, 10)).write.mode("errorifexists").partitionBy("bid_day").parquet(path)
+    eur.withColumn("bid_day", F.substring("bid_time", 1, 10)).hint("rebalance", "bid_day").write.mode("errorifexists").partitionBy("bid_day").parquet(path)
 
 
 def eur_bids_daily_folders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,13 +15,15 @@ NaN or Infinity (optional sign, surrounding white space allowed) is NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import parse_bid_hour
 from bidflow.schemas import BID_FIELDS, ERROR_MARKER, MARKETS
 from bidflow.sources.parallelism import spread
-from bidflow.storage import shared_dir
+from bidflow.storage import qualified_path, shared_dir
 
 BOM = "\ufeff"
 HEADER_FIRST_FIELD = "motelId"
@@ -82,8 +84,10 @@ def bind_fields(fields: Column | None = None) -> list[Column]:
     return cols
 
 
-def parse_bid_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """One bid row per data line, with the identifying columns in ``keep`` first.
+def parse_bid_lines(
+    lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"), columns: tuple[str, ...] = BID_FIELDS
+) -> DataFrame:
+    """One bid row per data line, with the identifying columns in ``keep`` first, then those of the bid in ``columns``.
 
     The parsed record comes out of a generator (``inline`` of a one-record
     array), so each field is parsed exactly once per line: Catalyst cannot push
@@ -91,7 +95,8 @@ def parse_bid_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "lin
     they would repeat the whole parse inside the filter.
     """
     parsed = with_fields(spread(lines)).where(is_data_line())
-    record = F.struct(*[F.col(c) for c in keep], *bind_fields())
+    bid = dict(zip(BID_FIELDS, bind_fields()))
+    record = F.struct(*[F.col(c) for c in keep], *[bid[c] for c in columns])
     return parsed.select(F.inline(F.array(record)))
 
 
@@ -167,24 +172,24 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
         blocks = F.broadcast(blocks)
     numbered = text.join(blocks, ["path", "block"])
     return numbered.select(
-        relative_name(F.col("path"), folder).alias("file_name"),
-        F.col("mtime").cast("timestamp_ntz").alias("file_modified"),
+        relative_name(F.col("path"), qualified_path(text.sparkSession, folder)).alias("file_name"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_micros("mtime") / F.lit(1_000_000).cast("decimal(7,0)"))).alias(
+            "file_modified"
+        ),
         (F.col("before") + F.col("seq") - F.col("first_seq") + 1).cast("long").alias("line_no"),
         "value",
     )
 
 
 def relative_name(path: Column, folder: str) -> Column:
-    """A file path relative to ``folder`` (scheme and leading slashes ignored)."""
-    root = folder.rstrip("/") + "/"
-    root = root[5:] if root.startswith("file:") else root
-    root = root.lstrip("/")
-    bare = F.regexp_extract(path, r"^(?:file:)?/*(.*)$", 1)
+    """The name under ``folder`` (with its scheme) of a file that Spark names by an encoded address."""
+    bare = F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+    root = re.sub("^file:/+", "file:/", folder.rstrip("/")) + "/"
     return F.when(bare.startswith(root), F.substring(bare, len(root) + 1, 1 << 20)).otherwise(bare)
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the text files under ``folder``: file_name (relative path), file_modified, line_no, value.
+    """Lines of the text files under ``folder``: file_name (relative path), file_modified (UTC), line_no, value.
 
     Files are read split into blocks, so a very large file spreads over many
     tasks; a final line terminator does not start an extra line and an empty

@@ -42,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that a session's file system gives it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system its scheme names."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidflow.operators.pricing import eur_bids
 from bidflow.operators.quality import erroneous_counts
 from bidflow.plans.jobs import enriched_from_bids
-from bidflow.schemas import BID_SCHEMA
+from bidflow.schemas import BID_SCHEMA, TARGET_MARKETS
 from bidflow.sources.lines import landed_text, number_lines, parse_bid_lines
 from bidflow.storage import committed_subfolders
 
@@ -93,7 +93,7 @@ def run_enriched_file_stream(
         if batch_id in _batch_folders(spark, base):
             return
         lines = number_lines(batch, landing_dir)
-        enriched = enriched_from_bids(parse_bid_lines(lines), rates, motels, keep=("file_name", "line_no"))
+        enriched = enriched_from_bids(parse_bid_lines(lines, columns=("motelId", "bidDate", "HU", *TARGET_MARKETS)), rates, motels, keep=("file_name", "line_no"))
         enriched.write.mode("errorifexists").parquet(f"{base}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     stream = landed_line_stream(spark, landing_dir, max_files_per_trigger)
@@ -120,7 +120,7 @@ def run_error_count_stream(
     committed (a replay after a stop); readers take the last committed batch,
     so nothing is ever overwritten.
     """
-    bids = parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger), keep=())
+    bids = parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger), keep=(), columns=("bidDate", "HU"))
     counts = erroneous_counts(bids)
 
     base = output_dir.rstrip("/")

@@ -11,6 +11,7 @@ from bidflow.operators.quality import approx_distinct_motels_per_hour
 from bidflow.plans.cleaning import eur_bids
 from bidflow.plans.files import bid_lines_scan, incremental_file_load
 from bidflow.sources.csv import read_csv_output, write_csv
+from bidflow.sources.lines import read_landed_files
 from bidflow.streaming.jobs import read_latest_counts, run_error_count_stream
 from bidflow.streaming.queries import stream_eur_bids
 from support import data_dir
@@ -40,6 +41,24 @@ def test_incremental_load_reads_everything_in_any_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_landed_files_keep_their_names_and_times(spark, scratch, zone):
+    names = ["my file ü.csv", "a+b%20c.csv", "sub dir/x.csv"]
+    for name in names:
+        path = os.path.join(scratch, "land ing", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("line\n")
+        os.utime(path, (86400, 86400))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = read_landed_files(spark, f"{scratch}/land ing").selectExpr("file_name", "string(file_modified) as at").collect()
+        assert {r.file_name: r.at for r in got} == dict.fromkeys(names, "1970-01-02 00:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_stream_reads_a_table_of_part_files(spark, scratch):
     source = data_dir("sf0.001")
     spark.read.parquet(f"{source}/bid_feed.parquet").repartition(3).write.parquet(f"{scratch}/bid_feed.parquet")

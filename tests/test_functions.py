@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -121,6 +122,17 @@ def test_conversion_with_factor_rounds_once(spark):
     assert [str(r[0]) for r in got] == ["1.025", "0.927"]
 
 
+def test_conversion_with_factor_cuts_nothing(spark):
+    rng = random.Random(3)
+    cases = [("31951.197561", "0.900001")]
+    cases += [(f"{rng.choice(['', '-'])}{rng.randint(0, 10**rng.randint(1, 8))}.{rng.randint(0, 99):02d}", f"{rng.randint(0, 2)}.{rng.randint(0, 10**6 - 1):06d}") for _ in range(300)]
+    df = spark.createDataFrame(cases, "p string, r string")
+    got = df.select(convert_price(F.col("p").cast("double"), F.col("r").cast("decimal(18,6)"), 1.025)).collect()
+    assert got[0][0] == Decimal("29475.013")
+    exact = [(Decimal(p) * Decimal(r) * Decimal("1.025")).quantize(Decimal("0.001"), ROUND_HALF_EVEN) for p, r in cases]
+    assert [r[0] for r in got] == exact
+
+
 def test_factor_literal_is_narrow(spark):
     df = spark.range(1).select(factor_literal(1.025).alias("a"), factor_literal(10).alias("b"), factor_literal(0.5).alias("c"))
     assert [f.dataType.simpleString() for f in df.schema] == ["decimal(4,3)", "decimal(2,0)", "decimal(1,1)"]

@@ -79,3 +79,10 @@ def test_other_currency_mapping(lines):
     assert got == [("2016-01-01 05:00", Decimal("0.680000"))]
     assert rates.usable_rates(lines, "eur").count() == 1
     assert rates.rate_line_mapping(lines).where(F.col("scaled_rate").isNull()).count() == 2
+
+
+def test_rates_are_compared_before_they_are_rounded(spark):
+    lines = [("1-1-1-2016", "0.9045001"), ("1-1-1-2016", "0.9045004"), ("2-1-1-2016", "5000000000000"), ("2-1-1-2016", "0.9"), ("3-1-1-2016", "0.9045001")]
+    df = spark.createDataFrame([(at, "Euro", "EUR", rate) for at, rate in lines], list(rates.RATE_COLUMNS))
+    assert [tuple(r) for r in rates.rate_table(df).collect()] == [("2016-01-01 03:00", Decimal("0.904500"))]
+    assert {r.bid_time: r.value_count for r in rates.rate_conflicts(df).collect()} == {"2016-01-01 01:00": 2, "2016-01-01 02:00": 2}
