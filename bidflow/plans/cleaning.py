@@ -2,7 +2,7 @@
 
 Each function takes the session and the folder holding the tables
 (``<folder>/bid_feed.parquet``, ``exchange_rates.parquet``, ...) and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+DataFrame.  All but the as-of queries are lazy.
 """
 
 from __future__ import annotations
