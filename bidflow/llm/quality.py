@@ -31,31 +31,39 @@ FENCE = 4.0
 # Groups with fewer judged documents than this use the range over all documents.
 MIN_GROUP = 100
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+# How far from its median a measure may always lie: a share of the median for the first, absolute for the two shares.
+MARGINS = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.3}
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
     """Words, characters in words, symbols, repeated lines, and words in repeated runs of three words."""
+    return _counts_and_run(text)[0]
+
+
+def _counts_and_run(text: str) -> tuple[tuple[int, int, int, int, int], int]:
+    """The counts of a text, and the least hash of its runs of three words, which most of its near copies share."""
     data = utf8(text)
     starts, ends = word_bounds(data)
     n = len(starts)
     if n == 0:
-        return 0, 0, 0, 0, 0
+        return (0, 0, 0, 0, 0), 0
     # Every character has one byte that is not a continuation byte.
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     chars = int((heads[ends] - heads[starts]).sum())
     symbols = int(np.isin(data, np.frombuffer(SYMBOLS, np.uint8)).sum())
     lines = [line for line in text.split("\n") if line.strip(" \t\n\v\f\r")]
     runs = run_hashes(word_hashes(data, starts, ends), REPEAT_WINDOW)
-    repeated = 0
+    repeated = least = 0
     if len(runs):
+        least = int(runs.min().astype(np.int64))
         _, which, times = np.unique(runs, return_inverse=True, return_counts=True)
         inside = np.zeros(n + 1, np.int64)
         again = np.flatnonzero(times[which] > 1)
         np.add.at(inside, again, 1)
         np.add.at(inside, again + REPEAT_WINDOW, -1)
         repeated = int((np.cumsum(inside) > 0).sum())
-    return n, chars, symbols, len(lines) - len(set(lines)), repeated
+    return (n, chars, symbols, len(lines) - len(set(lines)), repeated), least
 
 
 def script(text: str) -> str:
@@ -65,8 +73,9 @@ def script(text: str) -> str:
 
 
 def measure(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
-    """One row per document with its counts, its token measures and the group whose usual range applies.
+    """One row per document with its counts, its token measures, the group whose usual range applies, and ``least_run``.
 
+    Copies and most near copies of a text have the same ``least_run``.
     Entropy is the share of the most that this number of tokens could have.
     A null or empty text has no words and no tokens, and null measures.
     """
@@ -79,18 +88,19 @@ def measure(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "
             for text, language in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 text = text or ""
                 ids = tool.ids(text)
-                row = [language or script(text), *text_counts(text), len(ids), None, None, None]
+                counts, least = _counts_and_run(text)
+                row = [language or script(text), least, *counts, len(ids), None, None, None]
                 if len(ids) > 1:
                     share = np.unique(ids, return_counts=True)[1] / len(ids)
                     entropy = -(share * np.log2(share)).sum() / np.log2(min(len(ids), 2000))
                     row[-3:] = len(text) / len(ids), tool.is_byte[ids].mean(), entropy
                 rows.append(row)
-            types = [pa.string(), *[pa.int64()] * len(_COUNTS), *[pa.float64()] * 3]
+            types = [pa.string(), pa.int64(), *[pa.int64()] * len(_COUNTS), *[pa.float64()] * 3]
             columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "text_group", *_COUNTS, *MEASURES])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "text_group", "least_run", *_COUNTS, *MEASURES])
 
     rows = df.select(df[id_col].alias("id"), df[text_col].alias("text"), df[language_col].cast("string").alias("language"))
-    schema = f"id {id_type}, text_group string, {', '.join(f'{c} long' for c in _COUNTS)}, {', '.join(f'{c} double' for c in MEASURES)}"
+    schema = f"id {id_type}, text_group string, least_run long, {', '.join(f'{c} long' for c in _COUNTS)}, {', '.join(f'{c} double' for c in MEASURES)}"
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
@@ -102,8 +112,10 @@ def quality_verdicts(
     A document fails the base rule with fewer than 50 words, or with more than
     half of its words in runs of three words that occur twice.  Otherwise it
     is kept unless a measure lies more than ``fence`` interquartile ranges
-    outside the quartiles of its language, counted over all documents that
-    pass the base rule.  Null texts fail; null and repeated ids are kept as
+    outside the quartiles of its language, and further than its margin from
+    the median.  These are taken over the different texts that pass the base
+    rule, so copies do not narrow the range; the margin keeps it open where
+    many near copies remain.  Null texts fail; null and repeated ids are kept as
     separate rows.  No documents give no rows.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -112,22 +124,27 @@ def quality_verdicts(
     measured = df.sparkSession.read.parquet(path)
 
     judged = measured.filter("not base_failed")
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES]
+    # One text of each group of copies, the same for all three measures.
+    one = [F.min_by(m, F.xxhash64(*MEASURES)).alias(m) for m in MEASURES]
+    judged = judged.groupBy("text_group", "least_run").agg(*one)
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
     usual = judged.groupBy("text_group").agg(F.count("*").alias("members"), *quartiles).filter(F.col("members") >= MIN_GROUP)
     own = usual.select("text_group", F.struct(*MEASURES).alias("own"))
     overall = judged.agg(F.struct(*quartiles).alias("overall"))
     limits = F.coalesce("own", "overall")
 
     def inside(name: str):
-        low, high = limits[name][0], limits[name][1]
-        return F.col(name).between(low - fence * (high - low), high + fence * (high - low))
+        low, median, high = (limits[name][i] for i in range(3))
+        margin = MARGINS[name] * median if name == "chars_per_token" else F.lit(MARGINS[name])
+        reach = fence * (high - low)
+        return F.col(name).between(F.least(low - reach, median - margin), F.greatest(high + reach, median + margin))
 
     usual_text = inside("chars_per_token") & inside("byte_share") & inside("token_entropy")
     return (
         measured.join(own, "text_group", "left")
         .join(F.broadcast(overall))  # one row
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual_text, F.lit(False)))
-        .drop("own", "overall")
+        .drop("own", "overall", "least_run")
     )
 
 

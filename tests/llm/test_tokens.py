@@ -114,3 +114,28 @@ def test_quality_keeps_prose_and_drops_soup(spark):
     assert not got[900].base_failed and not got[900].kept
     assert got[901].base_failed and got[902].base_failed
     assert all(got[i].kept for i in range(150))
+
+
+def prose(rng, words, n=120):
+    return " ".join(rng.choices(words.split(), k=n))
+
+
+ENGLISH = "the committee met to discuss how new bridges over rivers would change traffic in old towns before winter and after spring floods"
+SPANISH = "el comité se reunió para discutir cómo los nuevos puentes sobre ríos cambiarían el tráfico en pueblos antiguos antes del invierno"
+
+
+def kept_ids(spark, rows):
+    return {r.doc_id for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model_path()).collect() if r.kept}
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_do_not_narrow_the_usual_range(spark, edited):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, ENGLISH, rng.randint(60, 400)), "en") for i in range(150)]
+    copied = rows[0][1].split()
+    for i in range(150, 750):
+        copy = list(copied)
+        if edited:
+            copy[rng.randrange(len(copy))] = "again"
+        rows.append((i, " ".join(copy), "en"))
+    assert kept_ids(spark, rows) == set(range(750))
