@@ -11,6 +11,7 @@ the same script where the language is not given.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 # How many interquartile ranges beyond the quartiles a measure may lie.
 FENCE = 4.0
-# Groups with fewer judged documents than this use the range over all documents.
-MIN_GROUP = 100
+# Text of any language that the vocabulary covers has at least this token entropy; covered means fewer byte tokens than this share.
+LEAST_ENTROPY = 0.5
+COVERED = 0.1
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 # How far from its median a measure may always lie: a share of the median for the first, absolute for the two shares.
 MARGINS = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.3}
@@ -67,9 +69,12 @@ def _counts_and_run(text: str) -> tuple[tuple[int, int, int, int, int], int]:
 
 
 def script(text: str) -> str:
-    """The script of the first letter, by its Unicode name; empty without letters."""
-    letter = next((c for c in text if c.isalpha()), None)
-    return unicodedata.name(letter, "").partition(" ")[0] if letter else ""
+    """The script of most letters, by their Unicode names; empty without letters."""
+    scripts: Counter[str] = Counter()
+    for letter, times in Counter(text).items():
+        if letter.isalpha():
+            scripts[unicodedata.name(letter, "").partition(" ")[0]] += times
+    return max(scripts, key=lambda name: (scripts[name], name), default="")
 
 
 def measure(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
@@ -115,7 +120,10 @@ def quality_verdicts(
     outside the quartiles of its language, and further than its margin from
     the median.  These are taken over the different texts that pass the base
     rule, so copies do not narrow the range; the margin keeps it open where
-    many near copies remain.  Null texts fail; null and repeated ids are kept as
+    many near copies remain.  A language with few documents has its own range
+    too, never that of another language.  So that junk alone in its language
+    does not pass as usual, text that the vocabulary covers also needs a least
+    token entropy, the same for all languages.  Null texts fail; null and repeated ids are kept as
     separate rows.  No documents give no rows.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -128,23 +136,20 @@ def quality_verdicts(
     one = [F.min_by(m, F.xxhash64(*MEASURES)).alias(m) for m in MEASURES]
     judged = judged.groupBy("text_group", "least_run").agg(*one)
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
-    usual = judged.groupBy("text_group").agg(F.count("*").alias("members"), *quartiles).filter(F.col("members") >= MIN_GROUP)
-    own = usual.select("text_group", F.struct(*MEASURES).alias("own"))
-    overall = judged.agg(F.struct(*quartiles).alias("overall"))
-    limits = F.coalesce("own", "overall")
+    usual = judged.groupBy("text_group").agg(F.struct(*quartiles).alias("usual"))
 
     def inside(name: str):
-        low, median, high = (limits[name][i] for i in range(3))
+        low, median, high = (F.col("usual")[name][i] for i in range(3))
         margin = MARGINS[name] * median if name == "chars_per_token" else F.lit(MARGINS[name])
         reach = fence * (high - low)
         return F.col(name).between(F.least(low - reach, median - margin), F.greatest(high + reach, median + margin))
 
     usual_text = inside("chars_per_token") & inside("byte_share") & inside("token_entropy")
+    varied = (F.col("byte_share") >= COVERED) | (F.col("token_entropy") >= LEAST_ENTROPY)
     return (
-        measured.join(own, "text_group", "left")
-        .join(F.broadcast(overall))  # one row
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual_text, F.lit(False)))
-        .drop("own", "overall", "least_run")
+        measured.join(usual, "text_group", "left")
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual_text & varied, F.lit(False)))
+        .drop("usual", "least_run")
     )
 
 

@@ -11,7 +11,7 @@ import pytest
 from bidflow.llm.lengths import length_histogram, ranks_path, token_counts, tokens_within
 from bidflow.llm.packing import pack, token_pieces, tokenizer_path, word_tokenizer
 from bidflow.llm.pieces import SPACE, CharacterMap, encode_with_offsets, encoder, model_path
-from bidflow.llm.quality import quality_verdicts, text_counts
+from bidflow.llm.quality import quality_verdicts, script, text_counts
 
 ODD = [None, "", " ", "  two  spaces ", "a\tb\r\nc", "naïve Straße 日本語 🙂", f"x{SPACE}y", "\0<s></s>", "It's 12.5%!", "<|endoftext|> ΑΣ é", "word " * 5000]
 
@@ -139,3 +139,16 @@ def test_copies_do_not_narrow_the_usual_range(spark, edited):
             copy[rng.randrange(len(copy))] = "again"
         rows.append((i, " ".join(copy), "en"))
     assert kept_ids(spark, rows) == set(range(750))
+
+
+@pytest.mark.parametrize("few", [1, 5, 99, 100])
+def test_few_documents_of_a_language_are_not_held_to_another(spark, few):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, ENGLISH), "en") for i in range(300)] + [(300 + i, prose(rng, SPANISH), "es") for i in range(few)]
+    assert kept_ids(spark, rows) == set(range(300 + few))
+
+
+def test_script_is_that_of_most_letters():
+    assert script("Maria: καλημέρα σε όλους") == "GREEK"
+    assert script("12 %, Ω is a letter") == "LATIN"
+    assert script("12 %") == ""
