@@ -26,15 +26,19 @@ from bidflow.storage import fresh_dir
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
+# Tokens over which entropy is taken.  A text that passes the base rule has as many.
+STRETCH = MIN_WORDS
 SYMBOLS = b"#*$%&|<>"
 # How many interquartile ranges beyond the quartiles a measure may lie.
 FENCE = 4.0
 # Text of any language that the vocabulary covers has at least this token entropy; covered means fewer byte tokens than this share.
-LEAST_ENTROPY = 0.5
+LEAST_ENTROPY = 0.6
 COVERED = 0.1
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 # How far from its median a measure may always lie: a share of the median for the first, absolute for the two shares.
-MARGINS = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.3}
+MARGINS = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.02}
+# The entropy of short texts varies more: its margin grows by this over the root of their tokens.
+SHORT_TEXT = 0.4
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 
 
@@ -77,11 +81,24 @@ def script(text: str) -> str:
     return max(scripts, key=lambda name: (scripts[name], name), default="")
 
 
+def token_entropy(ids: np.ndarray) -> float:
+    """Mean entropy of stretches of 50 tokens, as a share of the most they can have.
+
+    Entropy over a whole text depends mostly on its length; over equal
+    stretches, texts of all lengths compare.  The last stretch ends with the
+    text and may overlap the one before.  A shorter text is one stretch.
+    """
+    size = min(len(ids), STRETCH)
+    starts = np.append(np.arange(0, len(ids) - size, size), len(ids) - size)
+    tokens = ids[starts[:, None] + np.arange(size)] + (np.arange(len(starts))[:, None] << 32)
+    times = np.unique(tokens, return_counts=True)[1]
+    return float(1 - (times * np.log2(times)).sum() / tokens.size / np.log2(size))
+
+
 def measure(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
     """One row per document with its counts, its token measures, the group whose usual range applies, and ``least_run``.
 
     Copies and most near copies of a text have the same ``least_run``.
-    Entropy is the share of the most that this number of tokens could have.
     A null or empty text has no words and no tokens, and null measures.
     """
     id_type = df.schema[id_col].dataType.simpleString()
@@ -96,9 +113,7 @@ def measure(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "
                 counts, least = _counts_and_run(text)
                 row = [language or script(text), least, *counts, len(ids), None, None, None]
                 if len(ids) > 1:
-                    share = np.unique(ids, return_counts=True)[1] / len(ids)
-                    entropy = -(share * np.log2(share)).sum() / np.log2(min(len(ids), 2000))
-                    row[-3:] = len(text) / len(ids), tool.is_byte[ids].mean(), entropy
+                    row[-3:] = len(text) / len(ids), tool.is_byte[ids].mean(), token_entropy(ids)
                 rows.append(row)
             types = [pa.string(), pa.int64(), *[pa.int64()] * len(_COUNTS), *[pa.float64()] * 3]
             columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
@@ -140,7 +155,11 @@ def quality_verdicts(
 
     def inside(name: str):
         low, median, high = (F.col("usual")[name][i] for i in range(3))
-        margin = MARGINS[name] * median if name == "chars_per_token" else F.lit(MARGINS[name])
+        margin = F.lit(MARGINS[name])
+        if name == "chars_per_token":
+            margin = margin * median
+        elif name == "token_entropy":
+            margin = margin + SHORT_TEXT / F.sqrt(F.greatest("n_tokens", F.lit(1)))
         reach = fence * (high - low)
         return F.col(name).between(F.least(low - reach, median - margin), F.greatest(high + reach, median + margin))
 

@@ -11,7 +11,7 @@ import pytest
 from bidflow.llm.lengths import length_histogram, ranks_path, token_counts, tokens_within
 from bidflow.llm.packing import pack, token_pieces, tokenizer_path, word_tokenizer
 from bidflow.llm.pieces import SPACE, CharacterMap, encode_with_offsets, encoder, model_path
-from bidflow.llm.quality import quality_verdicts, script, text_counts
+from bidflow.llm.quality import quality_verdicts, script, text_counts, token_entropy
 
 ODD = [None, "", " ", "  two  spaces ", "a\tb\r\nc", "naïve Straße 日本語 🙂", f"x{SPACE}y", "\0<s></s>", "It's 12.5%!", "<|endoftext|> ΑΣ é", "word " * 5000]
 
@@ -152,3 +152,19 @@ def test_script_is_that_of_most_letters():
     assert script("Maria: καλημέρα σε όλους") == "GREEK"
     assert script("12 %, Ω is a letter") == "LATIN"
     assert script("12 %") == ""
+
+
+def test_token_entropy_does_not_depend_on_length():
+    assert token_entropy(np.arange(50, dtype=np.int32)) == token_entropy(np.arange(5000, dtype=np.int32)) == 1
+    assert token_entropy(np.zeros(77, np.int32)) == pytest.approx(0)
+    ids = np.random.default_rng(1).integers(0, 100, 20_000).astype(np.int32)
+    assert token_entropy(ids[:1000]) == pytest.approx(token_entropy(ids), abs=0.01)
+
+
+def test_words_between_bars_are_dropped(spark):
+    rng = random.Random(9)
+    words = (ENGLISH + " " + SPANISH).split()
+    rows = [(i, prose(rng, " ".join(words), rng.randint(120, 2000)), "en") for i in range(200)]
+    # Made-up junk: isolated words, as in the navigation of a web page.
+    rows += [(200 + i, " | ".join(rng.choices(words, k=150)), "en") for i in range(10)]
+    assert kept_ids(spark, rows) == set(range(200))
