@@ -45,9 +45,12 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents that still have text and place their pieces in sequences of 4096 tokens."""
-    pieces = token_pieces(docs.filter(F.col("text").rlike(r"\S")), tokenizer_path())
-    return pack(pieces.select("doc_id", "piece", "start", "length"))
+    """Tokenise every document and place its pieces, with their token ids, in sequences of 4096 tokens; an empty text is its end mark."""
+    path = fresh_dir(spark, "pieces")
+    token_pieces(docs, tokenizer_path()).withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    # Only lengths are packed, so that a group of items stays small.
+    return pieces.join(pack(pieces.select("key", "length")).drop("length"), "key").drop("key")
 
 
 STAGES = [

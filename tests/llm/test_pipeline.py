@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from bidflow.llm.packing import token_pieces, tokenizer_path
 from bidflow.storage import fresh_dir
 from support import data_dir
 
@@ -20,3 +21,11 @@ def test_stages(spark):
     assert lines == quality and strings == near
     assert packed <= strings < quality
     assert docs.selectExpr("max(offset + length)").first()[0] <= 4096
+
+
+def test_packing_keeps_every_document_and_its_tokens(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, ""), (3, None), (3, " "), (None, "word " * 5000)], "doc_id long, text string")
+    packed = corpus_pipeline.packing(spark, docs, "")
+    pieces = token_pieces(docs, tokenizer_path())
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(map(str, packed.select(pieces.columns).collect())) == sorted(map(str, pieces.collect()))
