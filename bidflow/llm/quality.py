@@ -166,7 +166,7 @@ def quality_verdicts(
     usual_text = inside("chars_per_token") & inside("byte_share") & inside("token_entropy")
     varied = (F.col("byte_share") >= COVERED) | (F.col("token_entropy") >= LEAST_ENTROPY)
     return (
-        measured.join(usual, "text_group", "left")
+        measured.join(F.broadcast(usual), "text_group", "left")  # one row per language or script
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual_text & varied, F.lit(False)))
         .drop("usual", "least_run")
     )
