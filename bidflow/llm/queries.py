@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidflow.llm import archive, fingerprints, lengths, lines, near_duplicates, packing, passages, pieces, quality, substrings
+from bidflow.llm import archive, fingerprints, lengths, lines, near_duplicates, packing, passages, pieces, quality, shards, substrings, whitening
 from bidflow.storage import fresh_dir
 
 
@@ -105,3 +105,36 @@ def substring_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's first whitened components, with what they explain and how well they are whitened."""
+    found = whitening.whiten(table(spark, sf_dir, "embeddings"))
+    from_mean = F.zip_with("integers", F.lit(found.sums or [0]), lambda x, total: x * found.n - total)
+    rows = found.rows.select(
+        "vec_id",
+        F.lit(found.n).cast("long").alias("n"),
+        F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened"),
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.get(F.lit(found.explained or [0.0]), F.col("at")).alias("explained"),
+        F.lit(found.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document after a reproducible shuffle; numbers of rows differ by at most one."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = shards.shuffled(sizes, ["doc_id", "size", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
