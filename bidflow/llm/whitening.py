@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -49,9 +50,17 @@ class Whitened:
 
 
 def _blocks(centred: DataFrame, width: int) -> BlockMatrix:
-    """The block matrix of ``number`` and ``centred``; missing numbers are rows of zeros."""
+    """The block matrix of ``number`` and ``centred``; missing numbers are rows of zeros.
+
+    A product goes through its blocks several times, so they are kept where they
+    were built.  Blocks of a lost executor are built again.
+    """
     vectors = MLUtils.convertVectorColumnsFromML(centred.select("number", array_to_vector("centred").alias("vector")), "vector")
-    return IndexedRowMatrix(vectors).toBlockMatrix(BLOCK_ROWS, width)
+    return IndexedRowMatrix(vectors).toBlockMatrix(BLOCK_ROWS, width).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _release(blocks: BlockMatrix) -> None:
+    blocks._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
 
 def _scatter(blocks: BlockMatrix) -> np.ndarray:
@@ -100,15 +109,20 @@ def whiten(df: DataFrame, vector_col: str = "embedding", components: int = COMPO
 
     means = F.lit([total / n for total in sums])
     centred = F.zip_with("integers", means, lambda x, mean: x.cast("double") - mean).alias("centred")
-    variances, directions = np.linalg.eigh(_scatter(_blocks(fit.select("number", centred), width)) / n)
+    blocks = _blocks(fit.select("number", centred), width)
+    variances, directions = np.linalg.eigh(_scatter(blocks) / n)
+    _release(blocks)
     variances, directions = variances[::-1], directions[:, ::-1]
     share = variances / (variances.sum() or 1)
     used = int((share[:components] > LEAST_SHARE).sum())
     unused = min(components, width) - used
-    projected = rows.select("_number").withColumn("whitened", F.array().cast("array<double>")).withColumnRenamed("_number", "number")
+    centred_rows = rows.select(F.col("_number").alias("number"), centred)
     if used:
-        projected = _project(_blocks(rows.select(F.col("_number").alias("number"), centred), width), directions[:, :used] / np.sqrt(variances[:used]))
-    projected.write.parquet(f"{path}/projected")
+        blocks = _blocks(centred_rows, width)
+        _project(blocks, directions[:, :used] / np.sqrt(variances[:used])).write.parquet(f"{path}/projected")
+        _release(blocks)
+    else:
+        centred_rows.select("number", F.array().cast("array<double>").alias("whitened")).write.parquet(f"{path}/projected")
     projected = spark.read.parquet(f"{path}/projected")
 
     whitened = F.concat("whitened", F.array_repeat(F.lit(None).cast("double"), unused))
