@@ -27,7 +27,6 @@ from bidflow.functions.markers import is_error, is_priced
 from bidflow.functions.numbers import convert_price, is_valid_price, parse_price_text, price_reason
 from bidflow.operators.rates import hourly_rate_values, usable_rates
 from bidflow.schemas import DEFAULT_CURRENCY, MARKETS, TARGET_MARKETS
-from bidflow.sources.parallelism import spread
 
 
 def market_order(losa: Column | str = "losa", markets: tuple[str, ...] = TARGET_MARKETS) -> Column:
@@ -52,14 +51,12 @@ def hourly_bids(
 ) -> DataFrame:
     """Priced rows with a valid hour: the ``keep`` columns, motelId, bid_hour and the market prices.
 
-    The HU test is pushed into the scan; a few-partition input is then
-    spread over the task slots for the parsing.  The hour is parsed inside a
-    generator (``inline`` of a one-record array) so that it is parsed once per
+    The HU test is pushed into the scan.  The hour is parsed inside a generator (``inline`` of a one-record array) so that it is parsed once per
     row: filters on ``bid_hour``, including the not-NULL filter Catalyst
     infers for the rate join, stay above it instead of repeating the parse.
     """
     record = F.struct(*[F.col(c) for c in keep], F.col("motelId"), parse_bid_hour("bidDate").alias("bid_hour"), *[F.col(m) for m in markets])
-    priced = spread(bids.where(is_priced("HU", keep_null_marker=keep_null_marker)))
+    priced = bids.where(is_priced("HU", keep_null_marker=keep_null_marker))
     return priced.select(F.inline(F.array(record))).where(F.col("bid_hour").isNotNull())
 
 

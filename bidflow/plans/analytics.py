@@ -11,7 +11,7 @@ from bidflow.sources.tables import Tables
 
 def _converted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Tables]:
     t = Tables(spark, tables_dir)
-    return converted_bids(t.bid_feed, t.exchange_rates), t
+    return converted_bids(t.spread_bids, t.exchange_rates), t
 
 
 def cheapest_bid_per_motel_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,61 +20,61 @@ OTHER_CURRENCY = "GBP"
 def eur_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid target-market prices of priced rows, converted to EUR at their hour's rate."""
     t = Tables(spark, tables_dir)
-    return pricing.eur_bids(t.bid_feed, t.exchange_rates)
+    return pricing.eur_bids(t.spread_bids, t.exchange_rates)
 
 
 def eur_bids_keep_null_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EUR bids that also convert rows whose HU marker is NULL."""
     t = Tables(spark, tables_dir)
-    return pricing.eur_bids(t.bid_feed, t.exchange_rates, keep_null_marker=True)
+    return pricing.eur_bids(t.spread_bids, t.exchange_rates, keep_null_marker=True)
 
 
 def eur_bids_keep_unrated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EUR bids that keep valid prices of hours without a usable rate, with a NULL price."""
     t = Tables(spark, tables_dir)
-    return pricing.eur_bids(t.bid_feed, t.exchange_rates, keep_unrated=True)
+    return pricing.eur_bids(t.spread_bids, t.exchange_rates, keep_unrated=True)
 
 
 def eur_bids_scaled_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EUR bids with the extra factor 1.025 applied before the single rounding."""
     t = Tables(spark, tables_dir)
-    return pricing.eur_bids(t.bid_feed, t.exchange_rates, factor=SCALED_FACTOR)
+    return pricing.eur_bids(t.spread_bids, t.exchange_rates, factor=SCALED_FACTOR)
 
 
 def bids_in_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid target-market bids converted to GBP at its hourly rate."""
     t = Tables(spark, tables_dir)
-    return pricing.bids_in_currency(t.bid_feed, t.exchange_rates, OTHER_CURRENCY)
+    return pricing.bids_in_currency(t.spread_bids, t.exchange_rates, OTHER_CURRENCY)
 
 
 def wide_eur_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per convertible bid with the US, CA and MX EUR prices side by side."""
     t = Tables(spark, tables_dir)
-    return pricing.wide_eur_bids(t.bid_feed, t.exchange_rates)
+    return pricing.wide_eur_bids(t.spread_bids, t.exchange_rates)
 
 
 def market_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per convertible bid with two or three markets: cheapest market and price spread."""
     t = Tables(spark, tables_dir)
-    return pricing.market_price_spread(t.bid_feed, t.exchange_rates)
+    return pricing.market_price_spread(t.spread_bids, t.exchange_rates)
 
 
 def asof_eur_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EUR bids converted at the latest usable rate at or before their hour."""
     t = Tables(spark, tables_dir)
-    return pricing.asof_eur_bids(spark, t.bid_feed, t.exchange_rates)
+    return pricing.asof_eur_bids(spark, t.spread_bids, t.exchange_rates)
 
 
 def asof_rate_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As-of converted prices counted by the age in hours of the rate they used."""
     t = Tables(spark, tables_dir)
-    return pricing.asof_rate_age_profile(spark, t.bid_feed, t.exchange_rates)
+    return pricing.asof_rate_age_profile(spark, t.spread_bids, t.exchange_rates)
 
 
 def bids_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid target-market bids whose hour has no usable EUR rate, with the reason."""
     t = Tables(spark, tables_dir)
-    return pricing.bids_without_rate(t.bid_feed, t.exchange_rates)
+    return pricing.bids_without_rate(t.spread_bids, t.exchange_rates)
 
 
 def invalid_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def price_triple_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_triple_rate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced rows counted per raw price triple and the EUR rate of their hour."""
     t = Tables(spark, tables_dir)
-    return pricing.price_triple_rate_counts(t.bid_feed, t.exchange_rates)
+    return pricing.price_triple_rate_counts(t.spread_bids, t.exchange_rates)
 
 
 def typed_bid_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,24 +17,24 @@ LOAD_RUN_FRACTIONS = (1 / 3, 2 / 3, 1.0)
 
 def bid_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines parsed permissively into the 18-column bid schema, one row per data line."""
-    return parse_bid_lines(Tables(spark, tables_dir).bid_file_lines)
+    return parse_bid_lines(Tables(spark, tables_dir).spread_lines)
 
 
 def bid_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that are not clean data lines, written with their reason to their own output."""
     path = f"{fresh_dir(spark, 'bid-lines')}/quarantine"
-    quarantine_lines(Tables(spark, tables_dir).bid_file_lines).write.mode("errorifexists").parquet(path)
+    quarantine_lines(Tables(spark, tables_dir).spread_lines).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("file_name", "line_no", "reason")
 
 
 def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: line counts, parsed rows, error rows and the span of bid hours."""
-    return ops.file_ingest_audit(Tables(spark, tables_dir).bid_file_lines)
+    return ops.file_ingest_audit(Tables(spark, tables_dir).spread_lines)
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines per whole hour of delay between their bid hour and their file landing."""
-    parsed = parse_bid_lines(Tables(spark, tables_dir).bid_file_lines, keep=("file_modified",), columns=("bidDate",))
+    parsed = parse_bid_lines(Tables(spark, tables_dir).spread_lines, keep=("file_modified",), columns=("bidDate",))
     return ops.lateness_profile(parsed)
 
 
@@ -49,7 +49,7 @@ def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Run i sees the files landed up to the i-th third of the landing period;
     the final rerun finds nothing new.  Returns the resulting typed bid table.
     """
-    lines = Tables(spark, tables_dir).bid_file_lines
+    lines = Tables(spark, tables_dir).spread_lines
     span = lines.agg(F.min("file_modified").alias("lo"), F.max("file_modified").alias("hi")).first()
     table_path = fresh_dir(spark, "typed-bids")
     if span is None or span["lo"] is None:

@@ -23,6 +23,7 @@ from bidflow.operators.quality import erroneous_counts
 from bidflow.schemas import TARGET_MARKETS
 from bidflow.sources.csv import read_csv_output, write_csv
 from bidflow.sources.lines import parse_bid_lines, read_landed_files
+from bidflow.sources.parallelism import spread
 from bidflow.sources.tables import Tables, read_bids, read_lines, read_motels, read_rates
 from bidflow.storage import fresh_dir, path_exists
 
@@ -71,7 +72,7 @@ def motel_bids_job(
     bids = read_bids(spark, bids_path, input_format)
     rates = read_rates(spark, rates_path, input_format)
     motels = read_motels(spark, motels_path, input_format)
-    _, aggregated = write_job_outputs(spark, erroneous_counts(bids), enriched_from_bids(bids, rates, motels), output_base)
+    _, aggregated = write_job_outputs(spark, erroneous_counts(bids), enriched_from_bids(spread(bids), rates, motels), output_base)
     return read_csv_output(spark, aggregated, ENRICHED_SCHEMA)
 
 
@@ -92,7 +93,7 @@ def bid_files_job(
     twice under two names counts twice.
     """
     if lines_format == "table":
-        lines = read_lines(spark, lines_path)
+        lines = spread(read_lines(spark, lines_path))
     elif lines_format == "files":
         lines = read_landed_files(spark, lines_path)
     else:
@@ -137,7 +138,7 @@ def eur_bids_daily_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EUR bids written as a table partitioned by bid day, read back whole."""
     t = Tables(spark, tables_dir)
     path = fresh_dir(spark, "eur-bids-daily")
-    write_daily_folders(eur_bids(t.bid_feed, t.exchange_rates), path)
+    write_daily_folders(eur_bids(t.spread_bids, t.exchange_rates), path)
     return spark.read.schema(DAILY_SCHEMA).parquet(path)
 
 

@@ -9,7 +9,10 @@ SPREAD_BELOW_PARTITIONS = 64
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input that has only a handful of partitions, ahead of per-row parsing.
+    """Round-robin a table that is stored in only a handful of pieces, ahead of per-row parsing.
+
+    For fresh table scans only: counting the partitions of anything later would
+    run the steps before it.
 
     Files that cannot be split (one row group, one gzip file) leave all
     parsing and conversion to as many tasks as there are files.  An input with
@@ -18,8 +21,8 @@ def spread(df: DataFrame) -> DataFrame:
     parsing then uses the whole cluster.  A larger input already runs in many
     tasks and is returned unchanged, so this never reshuffles a big input.
     Filters and column pruning below this point still reach the scan.
-    Operators that only aggregate do not call it: their scan task combines
-    rows map-side, and an extra shuffle would cost more than it spreads.
+    Queries that only aggregate do not need it: their scan task combines rows
+    map-side, and an extra shuffle would cost more than it spreads.
     Streaming inputs are returned unchanged (each micro-batch is planned
     on its own).
     """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidflow.schemas import BID_SCHEMA, LINE_SCHEMA, MOTEL_SCHEMA, RATE_SCHEMA
 from bidflow.sources.csv import read_csv_table
+from bidflow.sources.parallelism import spread
 
 BID_FEED = "bid_feed"
 BID_FILE_LINES = "bid_file_lines"
@@ -80,6 +81,16 @@ class Tables:
     def bid_feed(self) -> DataFrame:
         return self.table(BID_FEED)
 
+    @property
+    def spread_bids(self) -> DataFrame:
+        """The bid feed over all task slots, for queries that parse every row."""
+        return spread(self.bid_feed)
+
+    @property
+    def spread_lines(self) -> DataFrame:
+        """The landed lines over all task slots, for queries that parse every line."""
+        return spread(self.bid_file_lines)
+
     @property
     def exchange_rates(self) -> DataFrame:
         return self.table(EXCHANGE_RATES)

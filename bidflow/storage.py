@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -68,3 +68,41 @@ def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
         if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(status.getPath().toString())
     return sorted(found)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file as a whole or not at all; fails if ``path`` exists, also if another session was faster."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    target, draft = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    out = draft.getFileSystem(conf).create(draft)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    # Unlike a file system's own rename, this one never replaces a file.
+    context = hadoop.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf)
+    context.rename(draft, target, spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything in a folder, sorted; a folder that does not exist has none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back, so that several steps can use it."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
