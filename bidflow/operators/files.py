@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from bidflow.functions.dates import epoch_seconds_ntz, hour_text, parse_bid_hour
 from bidflow.functions.markers import is_error
+from bidflow.operators.pricing import hourly_bids, unpivot_markets
 from bidflow.sources.lines import bind_fields, is_data_line, with_fields
-from bidflow.storage import shared_dir
+from bidflow.storage import shared_dir, stored
 
 # Copy lists up to this many rows are broadcast to the lines.
 BROADCAST_ROLES = 1_000_000
@@ -55,6 +56,28 @@ def lateness_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
+def late_bid_corrections(parsed: DataFrame) -> DataFrame:
+    """Bids that landed after another bid for the same motel, market and hour, and whether they lower its least price.
+
+    ``parsed`` holds parsed bid rows with their file_name, line_no and
+    file_modified.  Bids that landed at the same time are not late for each
+    other.  Columns: file_name, line_no, losa, motelId, bid_time, price_usd,
+    earlier_usd (the least earlier price) and changes_cheapest.
+    """
+    landing = ("file_name", "line_no", "file_modified")
+    prices = unpivot_markets(hourly_bids(parsed, keep=landing).where("motelId is not null"), [*landing, "motelId", "bid_hour"])
+    prices = stored(prices, "landed-prices")
+    # One row per landing time before anything is put in order, so that an hour with very many bids stays small.
+    key = ["motelId", "bid_hour", "losa"]
+    before = Window.partitionBy(*key).orderBy("file_modified").rowsBetween(Window.unboundedPreceding, -1)
+    landings = prices.groupBy(*key, "file_modified").agg(F.min("price_usd").alias("least"))
+    late = landings.withColumn("earlier_usd", F.min("least").over(before)).where("earlier_usd is not null").drop("least")
+    return prices.join(late, [*key, "file_modified"]).select(
+        "file_name", "line_no", "losa", "motelId", hour_text("bid_hour").alias("bid_time"), "price_usd", "earlier_usd",
+        (F.col("price_usd") < F.col("earlier_usd")).alias("changes_cheapest"),
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files that repeat an earlier file line for line: file_name, original_file_name, line_count.
 

@@ -19,13 +19,13 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.functions.dates import hour_text, parse_bid_hour
 from bidflow.functions.markers import is_error, is_priced
 from bidflow.functions.numbers import convert_price, is_valid_price, parse_price_text, price_reason
-from bidflow.operators.rates import hourly_rate_values, usable_rates
+from bidflow.operators.rates import carried_rates, hourly_rate_values, usable_rates
 from bidflow.schemas import DEFAULT_CURRENCY, MARKETS, TARGET_MARKETS
 
 
@@ -157,69 +157,59 @@ def market_price_spread(bids: DataFrame, rates: DataFrame, currency: str = DEFAU
     )
 
 
-def asof_converted_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame | None:
-    """Bids converted at the latest usable rate at or before their hour, keyed by hour.
+def asof_rated_bids(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Valid target-market prices with the latest usable rate at or before their hour, null where there is none.
 
-    Columns: motelId, bid_hour, rate_hour, losa, price_eur; None when no hour
-    has a usable rate.  The lookup is an equi-join on the hour against a
-    forward-filled hour grid (one row per hour of the rate span, built with a
-    distributed ``spark.range``); bids after the last usable hour take that
-    hour's rate.  No bid is compared with more than one rate row.
+    Columns: motelId, bid_hour, rate_hour, rate, losa, price_usd.  The lookup is
+    an equi-join on the hour with the carried rates; bids after the last usable
+    hour look that one up.  No bid is compared with more than one rate row.
     """
-    usable = usable_rates(rates, currency)
-    span = usable.agg(
-        F.min("bid_hour").alias("lo"), F.max("bid_hour").alias("hi"), F.max_by("rate", "bid_hour").alias("hi_rate")
-    ).first()
-    if span is None or span["lo"] is None:
-        return None
-    lo, hi, hi_rate = span["lo"], span["hi"], span["hi_rate"]
-    order = Window.orderBy("bid_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    grid = (
-        spark.range(lo, hi + 1)
-        .withColumnRenamed("id", "bid_hour")
-        .join(usable.select("bid_hour", "rate"), "bid_hour", "left")
-        .select(
-            "bid_hour",
-            F.last(F.when(F.col("rate").isNotNull(), F.col("bid_hour")), ignorenulls=True).over(order).alias("grid_rate_hour"),
-            F.last("rate", ignorenulls=True).over(order).alias("grid_rate"),
-        )
-    )
-    hourly = hourly_bids(bids).where(any_valid_price() & (F.col("bid_hour") >= F.lit(lo)))
-    joined = hourly.join(grid, "bid_hour", "left")
-    after = F.col("bid_hour") > F.lit(hi)
-    joined = joined.select(
-        "motelId", "bid_hour", *TARGET_MARKETS,
-        F.when(after, F.lit(hi)).otherwise(F.col("grid_rate_hour")).alias("rate_hour"),
-        F.when(after, F.lit(hi_rate).cast("decimal(18,6)")).otherwise(F.col("grid_rate")).alias("rate"),
+    carried = carried_rates(usable_rates(rates, currency))
+    last_hour = carried.agg(F.max("bid_hour")).scalar()
+    hourly = hourly_bids(bids).where(any_valid_price()).withColumn("looked_up", F.least("bid_hour", last_hour))
+    joined = hourly.join(carried.withColumnRenamed("bid_hour", "looked_up"), "looked_up", "left")
+    return unpivot_markets(joined, ["motelId", "bid_hour", "rate_hour", "rate"])
+
+
+def asof_converted_bids(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Bids converted at the latest usable rate at or before their hour: motelId, bid_hour, rate_hour, losa, price_eur."""
+    rated = asof_rated_bids(bids, rates, currency).where("rate is not null")
+    return rated.select("motelId", "bid_hour", "rate_hour", "losa", convert_price("price_usd", "rate").alias("price_eur"))
+
+
+def rate_staleness(bids: DataFrame, rates: DataFrame, max_age_hours: int = 1, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Every valid target-market price with the age of its latest usable rate, converted only if that is not too old.
+
+    Columns: motelId, bid_time, losa, rate_time, rate_age_hours, accepted and
+    price_eur, which is null unless accepted.  Without any rate at or before the
+    hour, rate_time and rate_age_hours are null and the price isn't accepted.
+    """
+    age = F.col("bid_hour") - F.col("rate_hour")
+    accepted = F.coalesce(age <= max_age_hours, F.lit(False))
+    return asof_rated_bids(bids, rates, currency).select(
+        "motelId", hour_text("bid_hour").alias("bid_time"), "losa", hour_text("rate_hour").alias("rate_time"), age.alias("rate_age_hours"),
+        accepted.alias("accepted"), F.when(accepted, convert_price("price_usd", "rate")).alias("price_eur"),
     )
-    long = unpivot_markets(joined, ["motelId", "bid_hour", "rate_hour", "rate"])
-    return long.select("motelId", "bid_hour", "rate_hour", "losa", convert_price("price_usd", "rate").alias("price_eur"))
 
 
-def asof_eur_bids(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+def asof_eur_bids(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Bids converted at the latest usable rate at or before their hour, with the rate's hour.
 
     Columns: motelId, bid_time, losa, price_eur, rate_time.
     """
-    converted = asof_converted_bids(spark, bids, rates, currency)
-    if converted is None:
-        return spark.createDataFrame([], "motelId string, bid_time string, losa string, price_eur decimal(29,3), rate_time string")
-    return converted.select(
+    return asof_converted_bids(bids, rates, currency).select(
         "motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_eur", hour_text("rate_hour").alias("rate_time")
     )
 
 
-def asof_rate_age_profile(spark: SparkSession, bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+def asof_rate_age_profile(bids: DataFrame, rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """How old the as-of rate is: converted prices counted per whole hour between bid and rate hour.
 
     Age 0 means the bid's own hour had a usable rate; larger ages show how far
     back the as-of conversion had to look, which tells whether it is safe to
     convert bids whose hour has no rate.
     """
-    converted = asof_converted_bids(spark, bids, rates, currency)
-    if converted is None:
-        return spark.createDataFrame([], "rate_age_hours bigint, price_count bigint")
-    ages = converted.select((F.col("bid_hour") - F.col("rate_hour")).alias("rate_age_hours"))
+    ages = asof_converted_bids(bids, rates, currency).select((F.col("bid_hour") - F.col("rate_hour")).alias("rate_age_hours"))
     return ages.groupBy("rate_age_hours").agg(F.count(F.lit(1)).alias("price_count"))
 
 

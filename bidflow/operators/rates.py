@@ -15,6 +15,9 @@ from bidflow.functions.dates import hour_text, parse_bid_hour
 from bidflow.functions.numbers import bround_double, parse_double_text, parse_exact_rate
 from bidflow.schemas import DEFAULT_CURRENCY, RATE_DECIMAL, RATE_REPORT_FACTOR
 
+# Hours of a block in which rates are put in order, about six weeks.
+BLOCK_HOURS = 1024
+
 RATE_COLUMNS = ("ValidFrom", "CurrencyName", "CurrencyCode", "ExchangeRate")
 
 
@@ -132,17 +135,40 @@ def rate_gaps(spark: SparkSession, rates: DataFrame, currency: str = DEFAULT_CUR
     return gaps.select(hour_text("bid_hour").alias("bid_time"), status.alias("gap_status"))
 
 
-def rate_hourly_change(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """Each usable hour with the previous usable hour's rate and the change.
+def last_rate_before(usable: DataFrame) -> DataFrame:
+    """Each hour with a usable rate, and the one before it: bid_hour, rate, bid_time, previous_hour, previous_rate.
 
-    The ordered window runs over the usable-hour table: one row per hour of
-    the rate span, independent of the bid volume.
+    Hours are put in order within blocks.  A block's first hour takes the last
+    one of an earlier block, so only one row per block meets in one place.
     """
-    usable = usable_rates(rates, currency)
-    order = Window.orderBy("bid_hour")
-    return usable.select(
+    usable = usable.withColumn("block", F.floor(F.col("bid_hour") / BLOCK_HOURS))
+    ends = usable.groupBy("block").agg(F.max("bid_hour").alias("last_hour"), F.max_by("rate", "bid_hour").alias("last_rate"))
+    blocks = Window.orderBy("block")
+    ends = ends.select("block", F.lag("last_hour").over(blocks).alias("last_hour"), F.lag("last_rate").over(blocks).alias("last_rate"))
+    inside = Window.partitionBy("block").orderBy("bid_hour")
+    return usable.join(ends, "block").select(
+        "bid_hour", "rate", "bid_time",
+        F.coalesce(F.lag("bid_hour").over(inside), "last_hour").alias("previous_hour"),
+        F.coalesce(F.lag("rate").over(inside), "last_rate").alias("previous_rate"),
+    )
+
+
+def carried_rates(usable: DataFrame) -> DataFrame:
+    """Every hour from the first usable rate to the last, with the newest rate by then: bid_hour, rate_hour, rate."""
+    hours = last_rate_before(usable)
+    # An hour fills the gap behind the one before it; the last hour fills none.
+    gap = F.sequence("previous_hour", F.col("bid_hour") - 1)
+    behind = hours.where("previous_hour is not null").select(F.explode(gap).alias("bid_hour"), F.col("previous_hour").alias("rate_hour"), F.col("previous_rate").alias("rate"))
+    last = usable.agg(F.max("bid_hour").alias("bid_hour"), F.max_by("rate", "bid_hour").alias("rate")).where("bid_hour is not null")
+    return behind.unionByName(last.select("bid_hour", F.col("bid_hour").alias("rate_hour"), "rate"))
+
+
+def rate_hourly_change(rates: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Each usable hour with the previous usable hour's rate and the change."""
+    return last_rate_before(usable_rates(rates, currency)).select(
         "bid_time",
         "rate",
-        hour_text(F.lag("bid_hour").over(order)).alias("prev_time"),
-        F.lag("rate").over(order).alias("prev_rate"),
-    ).withColumn("rate_change", (F.col("rate") - F.col("prev_rate")).cast("decimal(19,6)"))
+        hour_text("previous_hour").alias("prev_time"),
+        F.col("previous_rate").alias("prev_rate"),
+        (F.col("rate") - F.col("previous_rate")).cast("decimal(19,6)").alias("rate_change"),
+    )

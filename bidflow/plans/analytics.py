@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidflow.operators import analytics as ops
+from bidflow.operators import market
 from bidflow.operators.pricing import converted_bids
 from bidflow.sources.tables import Tables
 
@@ -66,3 +67,15 @@ def motel_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per traveller market and motel country, the five best-value listed motels."""
     converted, t = _converted(spark, tables_dir)
     return ops.motel_recommendation(converted, t.motels)
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EUR bids over three times, or under a third of, the motel's median in that market."""
+    converted, _ = _converted(spark, tables_dir)
+    return market.price_outliers(converted)
+
+
+def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target market's daily price level, 100 on its first day, over motels that bid on neighbouring days."""
+    converted, _ = _converted(spark, tables_dir)
+    return market.market_price_index(converted)

@@ -2,7 +2,7 @@
 
 Each function takes the session and the folder holding the tables
 (``<folder>/bid_feed.parquet``, ``exchange_rates.parquet``, ...) and returns a
-DataFrame.  All but the as-of queries are lazy.
+DataFrame.  All are lazy.
 """
 
 from __future__ import annotations
@@ -62,13 +62,19 @@ def market_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asof_eur_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EUR bids converted at the latest usable rate at or before their hour."""
     t = Tables(spark, tables_dir)
-    return pricing.asof_eur_bids(spark, t.spread_bids, t.exchange_rates)
+    return pricing.asof_eur_bids(t.spread_bids, t.exchange_rates)
 
 
 def asof_rate_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As-of converted prices counted by the age in hours of the rate they used."""
     t = Tables(spark, tables_dir)
-    return pricing.asof_rate_age_profile(spark, t.spread_bids, t.exchange_rates)
+    return pricing.asof_rate_age_profile(t.spread_bids, t.exchange_rates)
+
+
+def rate_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid prices with the age of their latest EUR rate, converted if it is at most an hour old."""
+    t = Tables(spark, tables_dir)
+    return pricing.rate_staleness(t.spread_bids, t.exchange_rates)
 
 
 def bids_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

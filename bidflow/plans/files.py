@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidflow.operators import files as ops
 from bidflow.plans.incremental import load_new_files, read_loaded_table
+from bidflow.schemas import TARGET_MARKETS
 from bidflow.sources.lines import parse_bid_lines, quarantine_lines
 from bidflow.sources.tables import Tables
 from bidflow.storage import fresh_dir
@@ -38,6 +39,13 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.lateness_profile(parsed)
 
 
+def late_bid_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bids that landed after another bid for the same motel, market and hour."""
+    keep = ("file_name", "line_no", "file_modified")
+    parsed = parse_bid_lines(Tables(spark, tables_dir).spread_lines, keep=keep, columns=("motelId", "bidDate", "HU", *TARGET_MARKETS))
+    return ops.late_bid_corrections(parsed)
+
+
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files that repeat an earlier file line for line."""
     return ops.resent_files(Tables(spark, tables_dir).bid_file_lines)

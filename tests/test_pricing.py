@@ -62,7 +62,7 @@ def _sorted_rows(rows):
 
 
 def test_asof_takes_latest_usable_hour(bids, rates):
-    got = _sorted(pricing.asof_eur_bids(bids.sparkSession, bids, rates))
+    got = _sorted(pricing.asof_eur_bids(bids, rates))
     assert got == _sorted_rows([
         ("a", "2016-01-01 01:00", "US", Decimal("1.000"), "2016-01-01 01:00"),
         ("a", "2016-01-01 01:00", "CA", Decimal("0.750"), "2016-01-01 01:00"),
@@ -103,5 +103,5 @@ def test_scaled_factor_and_invalid_prices(bids, rates):
 
 
 def test_asof_rate_ages(bids, rates):
-    got = sorted(tuple(r) for r in pricing.asof_rate_age_profile(bids.sparkSession, bids, rates).collect())
+    got = sorted(tuple(r) for r in pricing.asof_rate_age_profile(bids, rates).collect())
     assert got == [(0, 3), (1, 2), (2, 2)]
