@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Folders that this process named, the only ones it may delete.
+_fresh: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,7 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder (not created yet)."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    _fresh.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder from :func:`fresh_dir`, or one in it, once nothing reads it any more."""
+    if not any(path == made or path.startswith(f"{made}/") for made in _fresh):
+        raise ValueError(f"not a folder made by this session: {path}")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
