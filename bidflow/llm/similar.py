@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidflow.llm.components import connected_components
-from bidflow.storage import fresh_dir
+from bidflow.storage import discard, fresh_dir
 
 
 # Similar texts share at least this part of the shingles that either has.
@@ -55,13 +55,28 @@ def similar_groups(
     copies = signed.select("id", "digest").distinct().join(firsts, "digest").select("id", "first")
 
     members = signed.join(firsts, (signed["digest"] == firsts["digest"]) & (signed["id"] == firsts["first"]), "left_semi")
-    members = members.dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
-    members = members.repartition("key")  # one exchange serves the heads and the join with them
+    groups = linked_groups(members.select("id", F.explode("keys").alias("key")), texts, shingles_of, similar)
+    groups = groups.withColumnRenamed("id", "first")
+    return copies.join(groups, "first", "left").select("id", F.coalesce("component", "first").alias("group_id"))
+
+
+def linked_groups(
+    keys: DataFrame, texts: DataFrame, shingles_of: Callable[[str], np.ndarray], similar: Callable[[str, str], bool]
+) -> DataFrame:
+    """``id`` and ``component`` (the least id) of all texts that are similar to others.
+
+    ``keys`` has ``id`` and ``key`` once for each key of a text, ``texts`` has
+    ``id`` and ``text``; both may repeat rows.  Texts that share no key with
+    another one are never moved.
+    """
+    spark, path = keys.sparkSession, fresh_dir(keys.sparkSession, "linked")
+    members = keys.repartition("key").dropDuplicates(["key", "id"])  # one exchange serves the heads and the join with them
     heads = members.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("size")).filter("size > 1").drop("size")
     members.join(heads, "key").filter("id > head").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    involved = members.select(F.explode(F.array("id", "head")).alias("id")).distinct()
-    texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{path}/texts")
+    # Written first, so that Catalyst knows their size and sends few ids to the texts instead of moving all texts.
+    members.select(F.explode(F.array("id", "head")).alias("id")).distinct().write.parquet(f"{path}/involved")
+    texts.join(spark.read.parquet(f"{path}/involved"), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     _compare_sparingly(members.select("id", "head").distinct(), texts, similar).write.parquet(f"{path}/compared")
     compared = spark.read.parquet(f"{path}/compared")
@@ -70,11 +85,12 @@ def similar_groups(
     unsettled = members.join(compared.filter("not similar"), ["id", "head"]).select("key").distinct()
     unsettled = members.join(unsettled, "key", "left_semi").select(F.explode(F.array("id", "head")).alias("id")).distinct()
     pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of)
-    _compare(pairs, texts, similar).filter("similar").write.parquet(f"{path}/linked")
-    links = spark.read.parquet(f"{path}/linked").select(F.col("id").alias("a"), F.col("head").alias("b"))
+    linked = f"{fresh_dir(spark, 'links')}/linked"
+    _compare(pairs, texts, similar).filter("similar").write.parquet(linked)
+    links = spark.read.parquet(linked).select(F.col("id").alias("a"), F.col("head").alias("b"))
     groups = connected_components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-    groups = groups.withColumnRenamed("id", "first")
-    return copies.join(groups, "first", "left").select("id", F.coalesce("component", "first").alias("group_id"))
+    discard(spark, path)
+    return groups
 
 
 def _pairs_by_rarest_shingles(texts: DataFrame, groups: DataFrame, shingles_of: Callable[[str], np.ndarray]) -> DataFrame:
