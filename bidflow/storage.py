@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Folders that this process named, the only ones it may delete.
 _fresh: set[str] = set()
 
@@ -46,6 +49,20 @@ def discard(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+@contextmanager
+def shuffles_discarded(spark: SparkSession) -> Iterator[None]:
+    """Inside, each query deletes its shuffle files when it ends, for jobs of many steps that write what the next one reads.
+
+    Spark otherwise keeps them until the driver collects garbage.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its scheme names."""
     jvm = spark.sparkContext._jvm

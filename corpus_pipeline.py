@@ -16,7 +16,7 @@ from bidflow.llm.packing import pack, token_pieces, tokenizer_path
 from bidflow.llm.pieces import model_path
 from bidflow.llm.quality import drop_low_quality
 from bidflow.llm.substrings import drop_repeated_strings
-from bidflow.storage import fresh_dir
+from bidflow.storage import fresh_dir, shuffles_discarded
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs, path = spark.read.parquet(f"{sf_dir}/documents.parquet"), fresh_dir(spark, "corpus")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{path}/{i}")
-        docs = spark.read.parquet(f"{path}/{i}")
+    with shuffles_discarded(spark):
+        for i, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{path}/{i}")
+            docs = spark.read.parquet(f"{path}/{i}")
     return docs
