@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import mix, run_hashes
 from bidflow.llm.similar import SIMILARITY, linked_groups
-from bidflow.storage import stored
+from bidflow.storage import shuffles_discarded, stored
 
 SHINGLE_CHARS = 8
 # Lines that share 0.8 of their shingles agree in one of ten keys of four least
@@ -93,9 +93,10 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = firsts.join(groups, "id", "left").withColumn("group_id", F.coalesce("component", "id"))
     firsts = firsts.filter("times > 1 or component is not null")
     kept = firsts.groupBy("group_id").agg(F.min("place").alias("kept"))
-    repeated = stored(firsts.join(kept, "group_id").select("id", "kept"), "repeated-lines")
-    removed = lines.join(repeated, "id").filter("place != kept").select("place.*")
-    removed = stored(removed.groupBy("at").agg(F.sort_array(F.collect_set("line_no")).alias("_removed")), "removed-lines")
+    with shuffles_discarded(df.sparkSession):
+        repeated = stored(firsts.join(kept, "group_id").select("id", "kept"), "repeated-lines")
+        removed = lines.join(repeated, "id").filter("place != kept").select("place.*")
+        removed = stored(removed.groupBy("at").agg(F.sort_array(F.collect_set("line_no")).alias("_removed")), "removed-lines")
     stay = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_removed", i))
     return (
         df.withColumn("_at", order)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidflow.llm.components import connected_components
-from bidflow.storage import discard, fresh_dir
+from bidflow.storage import discard, fresh_dir, shuffles_discarded
 
 
 # Similar texts share at least this part of the shingles that either has.
@@ -69,10 +69,16 @@ def linked_groups(
     ``id`` and ``text``; both may repeat rows.  Texts that share no key with
     another one are never moved.
     """
+    with shuffles_discarded(keys.sparkSession):
+        return _linked_groups(keys, texts, shingles_of, similar)
+
+
+def _linked_groups(
+    keys: DataFrame, texts: DataFrame, shingles_of: Callable[[str], np.ndarray], similar: Callable[[str, str], bool]
+) -> DataFrame:
     spark, path = keys.sparkSession, fresh_dir(keys.sparkSession, "linked")
-    members = keys.repartition("key").dropDuplicates(["key", "id"])  # one exchange serves the heads and the join with them
-    heads = members.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("size")).filter("size > 1").drop("size")
-    members.join(heads, "key").filter("id > head").write.parquet(f"{path}/members")
+    head = F.first("id").over(Window.partitionBy("key").orderBy("id"))
+    keys.withColumn("head", head).filter("id > head").distinct().write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     # Written first, so that Catalyst knows their size and sends few ids to the texts instead of moving all texts.
     members.select(F.explode(F.array("id", "head")).alias("id")).distinct().write.parquet(f"{path}/involved")
@@ -82,8 +88,10 @@ def linked_groups(
     compared = spark.read.parquet(f"{path}/compared")
     groups = connected_components(compared.filter("similar").select(F.col("id").alias("a"), F.col("head").alias("b")))
 
-    unsettled = members.join(compared.filter("not similar"), ["id", "head"]).select("key").distinct()
-    unsettled = members.join(unsettled, "key", "left_semi").select(F.explode(F.array("id", "head")).alias("id")).distinct()
+    # A bucket is settled unless members other than its head are in different groups, as those were not compared.
+    grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    unsettled = members.join(mixed.select("key"), "key", "left_semi").select("id").distinct()
     pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of)
     linked = f"{fresh_dir(spark, 'links')}/linked"
     _compare(pairs, texts, similar).filter("similar").write.parquet(linked)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import utf8
 from bidflow.llm.repeats import Entries, Rule, covered, repeated_windows
+from bidflow.storage import shuffles_discarded, stored
 
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
@@ -131,10 +132,11 @@ RULE = Rule(WINDOW_BYTES, ANCHOR_BYTES, True, utf8, compare_segments)
 
 
 def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
-    """``id_col``, ``n_bytes``, ``spans``, ``kept``, ``kept_text`` and ``text_md5`` of every document.
+    """``id_col``, ``n_bytes``, ``spans``, ``kept``, ``kept_parts`` and ``text_md5`` of every document.
 
     ``spans`` are start and end of each removed run of bytes, ``kept`` the other
-    bytes.  ``kept_text`` keeps characters that lie only partly in a span.
+    bytes.  ``kept_parts`` are start (from 1) and length, in characters, of the
+    runs that stay when characters that lie only partly in a span stay too.
     ``text_md5`` is a digest of the whole text.
 
     A byte is removed if it lies in 100 bytes of UTF-8 that also start earlier:
@@ -145,15 +147,20 @@ def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
 
     def rows(ids: list, texts: list[str], values: list[np.ndarray], marks: list[np.ndarray]) -> pa.Table:
-        spans, kept, kept_text = [], [], []
+        spans, kept, kept_parts = [], [], []
+
+        def runs(flags: np.ndarray) -> list[list[int]]:
+            """Start and end of each run of true values."""
+            return np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]]))).reshape(-1, 2).tolist()
+
         for data, own in zip(values, marks):
             gone = covered(own, len(data), WINDOW_BYTES)
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
-            spans.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
+            spans.append([{"start": s, "end": e} for s, e in runs(gone)])
             kept.append(data[~gone].tobytes())
             heads = np.flatnonzero((data & 0xC0) != 0x80)
             whole = np.minimum.reduceat(gone, heads) if len(heads) else gone
-            kept_text.append(data[~np.repeat(whole, np.diff(np.append(heads, len(data))))].tobytes().decode("utf-8", "surrogatepass"))
+            kept_parts.append([{"start": s + 1, "length": e - s} for s, e in runs(~whole)])
+        part = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table(
             {
@@ -161,12 +168,12 @@ def repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 "n_bytes": pa.array([len(v) for v in values], pa.int64()),
                 "spans": pa.array(spans, span),
                 "kept": pa.array(kept, pa.binary()),
-                "kept_text": pa.array(kept_text, pa.string()),
+                "kept_parts": pa.array(kept_parts, part),
                 "text_md5": pa.array([hashlib.md5(v.tobytes()).hexdigest() for v in values], pa.string()),
             }
         )
 
-    schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_text string, text_md5 string"
+    schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_parts array<struct<start: int, length: int>>, text_md5 string"
     return repeated_windows(df, RULE, rows, schema, id_col, text_col, **limits).withColumnRenamed("id", id_col)
 
 
@@ -175,9 +182,15 @@ def drop_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Null texts stay null.  Rows that are equal in id and text keep the same text.
     """
-    found = repeated_strings(df, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("text_md5").alias("_md5"), F.col("kept_text").alias("_kept"))
-    # Of equal rows the first keeps more.
-    found = found.groupBy("_id", "_md5").agg(F.max_by("_kept", F.length("_kept")).alias("_kept"))
+    kept = F.aggregate("kept_parts", F.lit(0), lambda n, part: n + part["length"])
+    found = repeated_strings(df, id_col, text_col).select(
+        F.col(id_col).alias("_id"), F.col("text_md5").alias("_md5"), "kept_parts", kept.alias("n"), (F.size("spans") > 0).alias("cut")
+    )
+    # Of equal rows the first keeps most.  Only where documents are cut is written, so texts that stay don't move unless many are cut.
+    found = found.groupBy("_id", "_md5").agg(F.max_by("kept_parts", "n").alias("_parts"), F.min("cut").alias("cut")).filter("cut").drop("cut")
+    with shuffles_discarded(df.sparkSession):
+        found = stored(found, "cut-texts")
     same = df[id_col].cast("long").eqNullSafe(F.col("_id")) & (F.md5(F.coalesce(df[text_col], F.lit(""))) == F.col("_md5"))
-    text = F.when(F.col(text_col).isNotNull(), F.col("_kept"))
-    return df.join(found, same).withColumn(text_col, text).drop("_id", "_md5", "_kept")
+    rest = F.array_join(F.transform("_parts", lambda part: F.substring(F.col(text_col), part["start"], part["length"])), "")
+    text = F.when(F.col(text_col).isNull() | F.col("_parts").isNull(), F.col(text_col)).otherwise(rest)
+    return df.join(found, same, "left").withColumn(text_col, text).drop("_id", "_md5", "_parts")
