@@ -5,22 +5,27 @@ All take hour-keyed converted bids (motelId, bid_hour, losa, price_eur).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidflow.functions.dates import day_text, hour_text
+from bidflow.functions.dates import hour_text
+from bidflow.storage import stored
 
 OUTLIER_FACTOR = 3
+FORECAST_DAYS = 7
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def exact_medians(prices: DataFrame, keys: list[str], value: str = "price_eur") -> DataFrame:
+def exact_medians(prices: DataFrame, keys: list[str], value: str = "price_eur", times: Column | None = None) -> DataFrame:
     """The keys and ``median_eur``, the exact median of a decimal column; the mean of the middle two for an even number.
 
+    A row counts once, or as often as ``times`` says.
+
     Equal prices are counted first.  Whole euros show between which prices the
     middle lies, and only those are put in order, so no task ever holds the
     rows of a group: at most one row per whole euro, then one per thousandth.
     """
-    counts = prices.groupBy(*keys, value).agg(F.count("*").alias("n")).withColumn("whole", F.floor(value))
+    counts = prices.groupBy(*keys, value).agg(F.sum(F.lit(1) if times is None else times).alias("n")).withColumn("whole", F.floor(value))
     wholes = counts.groupBy(*keys, "whole").agg(F.sum("n").alias("n"))
     below = Window.partitionBy(*keys).orderBy("whole")
     group = Window.partitionBy(*keys)
@@ -75,3 +80,39 @@ def market_price_index(converted: DataFrame) -> DataFrame:
         "losa", F.date_from_unix_date("bid_day").cast("string").alias("bid_day"),
         (F.exp(level) * 100).alias("price_index"), F.coalesce("matched_motels", F.lit(0)).alias("matched_motels"),
     )
+
+
+def weekday(day: Column) -> Column:
+    """0 for Monday to 6 for Sunday, of a number of days since 1970-01-01, a Thursday."""
+    return F.pmod(day + 3, F.lit(7)).cast("int")
+
+
+def motel_price_forecast(converted: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """The expected mean price of every motel and market on each day after the last one with bids.
+
+    A price is a motel's own level in the market times a factor for the weekday.
+    All motels share the factors, as few have enough bids of their own to tell
+    weekdays apart.  A factor is the median over motels of the weekday's mean
+    price to the motel's median; a level is the motel's median once its prices
+    are divided by the factors.  Medians keep single absurd prices out of both.
+    Columns: motelId, losa, forecast_day, forecast_eur.
+    """
+    own = ["motelId", "losa"]
+    day = F.floor(F.col("bid_hour") / 24)
+    counted = converted.where("motelId is not null").groupBy(*own, day.alias("day"), "price_eur").agg(F.count("*").alias("n"))
+    counted = stored(counted.withColumn("weekday", weekday(F.col("day"))), "forecast-prices")
+    middle = exact_medians(counted, own, times=F.col("n")).where("median_eur > 0")
+    means = counted.groupBy(*own, "weekday").agg((F.sum(F.col("price_eur") * F.col("n")).cast("double") / F.sum("n")).alias("mean"))
+    ratio = F.col("mean") / F.col("median_eur").cast("double")
+    factors = means.join(middle, own).groupBy("weekday").agg(F.percentile_approx(ratio, 0.5, 10000).alias("factor"))
+    # At most seven rows.
+    factors = F.broadcast(stored(factors.where("factor > 0"), "weekday-factors"))
+    factor = F.coalesce("factor", F.lit(1.0))
+    even = counted.join(factors, "weekday", "left").withColumn("even_eur", (F.col("price_eur").cast("double") / factor).cast("decimal(29,3)"))
+    levels = exact_medians(even, own, "even_eur", F.col("n"))
+    last = counted.agg(F.max("day")).scalar()
+    ahead = levels.withColumn("last", last).select(*own, "median_eur", F.explode(F.sequence(F.col("last") + 1, F.col("last") + days)).alias("day"))
+    return ahead.withColumn("weekday", weekday(F.col("day"))).join(factors, "weekday", "left").select(
+        *own, F.date_from_unix_date(F.col("day").cast("int")).cast("string").alias("forecast_day"),
+        (F.col("median_eur").cast("double") * factor).alias("forecast_eur"),
+    )

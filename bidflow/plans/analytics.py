@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidflow.operators import analytics as ops
-from bidflow.operators import market
+from bidflow.operators import market, premiums
 from bidflow.operators.pricing import converted_bids
 from bidflow.sources.tables import Tables
 
@@ -79,3 +79,15 @@ def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each target market's daily price level, 100 on its first day, over motels that bid on neighbouring days."""
     converted, _ = _converted(spark, tables_dir)
     return market.market_price_index(converted)
+
+
+def motel_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected daily EUR price of every motel and target market for the week after the last bid."""
+    converted, _ = _converted(spark, tables_dir)
+    return market.motel_price_forecast(converted)
+
+
+def price_premiums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much dearer each target market and weekday is for the same motel."""
+    converted, _ = _converted(spark, tables_dir)
+    return premiums.price_premiums(converted)
