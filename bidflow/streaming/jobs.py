@@ -12,8 +12,8 @@ unseen file and never takes a file twice.  Outputs are exactly-once:
 * the error-count stream keeps its running counts in the checkpoint's state
   store and writes the full counts of each batch to a new folder.
 
-Rates and motels are static inputs joined to the stream; they are re-read
-per micro-batch, so corrections appear in later batches.  Streams run with
+Rates and motels are static inputs joined to the stream.  Their files are
+listed when the stream starts, so corrections appear from the next run on.  Streams run with
 ``availableNow``: each run processes what has landed, in micro-batches of
 ``max_files_per_trigger`` files, then stops.
 """
@@ -21,13 +21,14 @@ per micro-batch, so corrections appear in later batches.  Streams run with
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidflow.operators.pricing import eur_bids
 from bidflow.operators.quality import erroneous_counts
 from bidflow.plans.jobs import enriched_from_bids
-from bidflow.schemas import BID_SCHEMA, TARGET_MARKETS
+from bidflow.schemas import BID_SCHEMA, LINE_SCHEMA, TARGET_MARKETS
 from bidflow.sources.lines import landed_text, number_lines, parse_bid_lines
 from bidflow.storage import committed_subfolders
 
@@ -59,6 +60,18 @@ def bid_record_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def line_table_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Numbered lines of landed files from a table that other jobs append Parquet files to.
+
+    The files need no landing folder then, and the lines of a very large one
+    spread over as many tasks as its Parquet files have row groups.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def _run_available(writer, checkpoint: str, output: str | None = None) -> None:
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(output) if output is not None else writer.start()
@@ -84,19 +97,29 @@ def run_enriched_file_stream(
     """Parse, convert and enrich every newly landed file, one output folder per micro-batch.
 
     Inside each micro-batch the lines get their file names and line numbers
-    (a batch holds whole files), then go through the batch job's conversion
-    and enrichment.  Read the result with :func:`read_batch_output`.
+    (a batch holds whole files), then go through :func:`run_enriched_line_stream`.
     """
-    base = output_dir.rstrip("/")
+    stream = landed_line_stream(spark, landing_dir, max_files_per_trigger)
+    run_enriched_line_stream(stream, rates, motels, output_dir, checkpoint_dir, lambda batch: number_lines(batch, landing_dir))
+
+
+def run_enriched_line_stream(
+    stream: DataFrame, rates: DataFrame, motels: DataFrame, output_dir: str, checkpoint_dir: str,
+    numbered: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> None:
+    """Take each micro-batch of numbered lines through the batch job's conversion and enrichment.
+
+    Read the result with :func:`read_batch_output`.
+    """
+    spark, base = stream.sparkSession, output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in _batch_folders(spark, base):
             return
-        lines = number_lines(batch, landing_dir)
+        lines = numbered(batch)
         enriched = enriched_from_bids(parse_bid_lines(lines, columns=("motelId", "bidDate", "HU", *TARGET_MARKETS)), rates, motels, keep=("file_name", "line_no"))
         enriched.write.mode("errorifexists").parquet(f"{base}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
-    stream = landed_line_stream(spark, landing_dir, max_files_per_trigger)
     _run_available(stream.writeStream.foreachBatch(write_batch), checkpoint_dir)
 
 
@@ -111,7 +134,12 @@ def read_batch_output(spark: SparkSession, output_dir: str, schema: str) -> Data
 def run_error_count_stream(
     spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1
 ) -> None:
-    """Keep the error counts per raw hour and message up to date as files land.
+    """Keep the error counts up to date as files land; see :func:`run_error_count_line_stream`."""
+    run_error_count_line_stream(landed_line_stream(spark, landing_dir, max_files_per_trigger), output_dir, checkpoint_dir)
+
+
+def run_error_count_line_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Keep the error counts per raw hour and message up to date as lines arrive.
 
     The running counts live in the checkpoint's state store (no watermark, so
     no row is dropped as late; the state holds one row per hour and message).
@@ -120,10 +148,8 @@ def run_error_count_stream(
     committed (a replay after a stop); readers take the last committed batch,
     so nothing is ever overwritten.
     """
-    bids = parse_bid_lines(landed_line_stream(spark, landing_dir, max_files_per_trigger), keep=(), columns=("bidDate", "HU"))
-    counts = erroneous_counts(bids)
-
-    base = output_dir.rstrip("/")
+    counts = erroneous_counts(parse_bid_lines(stream, keep=(), columns=("bidDate", "HU")))
+    spark, base = stream.sparkSession, output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in _batch_folders(spark, base):

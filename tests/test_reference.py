@@ -63,6 +63,8 @@ QUERIES = {
     "bid_line_quarantine": files.bid_line_quarantine,
     "file_ingest_audit": files.file_ingest_audit,
     "stream_eur_bids": streaming_queries.stream_eur_bids,
+    "stream_bid_files_enriched": streaming_queries.stream_bid_files_enriched,
+    "stream_hourly_error_counts": streaming_queries.stream_hourly_error_counts,
     "incremental_file_load": files.incremental_file_load,
     "resent_files": files.resent_files,
     "bids_in_currency": cleaning.bids_in_currency,
@@ -99,5 +101,4 @@ def test_resent_files_are_found_at_larger_scale(spark):
 
 
 def test_every_reference_query_is_tested():
-    streamed_from_landing = {"stream_bid_files_enriched", "stream_hourly_error_counts"}
-    assert set(SQL) - streamed_from_landing == set(QUERIES)
+    assert set(SQL) == set(QUERIES)
