@@ -85,7 +85,11 @@ def test_repeated_lines(spark):
         (4, ""),
         (5, f"{other}\n\n"),
     ]
-    got = {r.doc_id: (r.text, r.n_lines_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # Columns named like those that the operator works with stay as they are.
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as at", "2 as line_no", "3 as id", "4 as place")
+    left = drop_repeated_lines(df)
+    assert left.columns == [*df.columns, "n_lines_removed"] and drop_repeated_lines(df.limit(0)).count() == 0
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in left.collect()}
     assert got == {
         1: (f"first\n{line}\n", 1),
         2: (f"\nonly here\n{other}", 1),
