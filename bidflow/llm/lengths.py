@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidflow.storage import stored
+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Lengths are summed in blocks of this many before the blocks are.
@@ -62,12 +64,13 @@ def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> DataFr
 
     Null lengths are left out; no documents give no rows.
     """
-    rows = (
+    counts = (
         lengths.filter(F.col(length_col).isNotNull())
         .groupBy(F.col(length_col).cast("long").alias("n_tokens"))
         .agg(F.count("*").alias("n_documents"))
-        .withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     )
+    # Stored, as it is read twice and the documents should be tokenised once.
+    rows = stored(counts, "lengths").withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     tokens = F.col("n_tokens") * F.col("n_documents")
     blocks = rows.groupBy("block").agg(F.sum("n_documents").alias("documents"), F.sum(tokens).alias("tokens"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,10 @@ Each group of items is packed on its own, the longest first, each into the
 fullest sequence that still holds it.  Nearly full sequences are final.  The
 others go on as items themselves: they meet the leftovers of other groups in
 the next round, over fewer groups, until one group packed all that was left.
+
+Where too many sequences stay open for one group, as with many documents of
+just over half a sequence, best fit runs on how many there are of each length.
+That plan depends on the capacity only, however large the corpus.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -19,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidflow.llm.numbering import number_rows
 from bidflow.storage import fresh_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 CAPACITY = 4096
-# Items packed together in one group, and how many groups meet in the next round.
+# Items packed together in one group.
 GROUP_ITEMS = 200_000
-FAN_IN = 16
 CACHED_WORDS = 300_000
 # A word of Latin letters and at most one mark after it splits into just these two.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
@@ -156,51 +161,123 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, np.array(fills, np.int64)
 
 
+@dataclass(frozen=True)
+class Plan:
+    """Where items go that are numbered from the longest to the shortest: stretches of them take one sequence each, in order.
+
+    Stretch ``i`` starts at item ``items[i]`` and goes to ``offsets[i]`` of the
+    sequences from ``sequences[i]`` on.
+    """
+
+    items: np.ndarray
+    sequences: np.ndarray
+    offsets: np.ndarray
+
+
+def best_fit_by_length(counts: dict[int, int], capacity: int) -> Plan:
+    """The same packing as ``best_fit``, from the number of items of each length alone."""
+    open_at: dict[int, list[tuple[int, int]]] = {}  # free room: first sequence and number of sequences
+    stretches, item, opened = [], 0, 0
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            room = min((r for r in open_at if r >= length), default=0)
+            if room:
+                first, many = open_at[room].pop()
+                used = min(left, many)
+                if used < many:
+                    open_at[room].append((first + used, many - used))
+                if not open_at[room]:
+                    del open_at[room]
+                places, room = [room], room - length
+            else:
+                # A new sequence takes as many of these items as it holds before the next one is opened.
+                each = min(left, capacity // length)
+                first, used = opened, left // each
+                opened += used
+                places, room = [capacity - i * length for i in range(each)], capacity - each * length
+            for free in places:
+                stretches.append((item, first, capacity - free))
+                item += used
+            left -= used * len(places)
+            if room:
+                open_at.setdefault(room, []).append((first, used))
+    return Plan(*np.array(stretches, np.int64).reshape(-1, 3).T)
+
+
 def pack(items: DataFrame, capacity: int = CAPACITY, group_items: int = GROUP_ITEMS) -> DataFrame:
     """Assign every item to a sequence: adds ``sequence_id`` and ``offset`` to the items.
 
-    ``items`` has a ``length`` from 1 to ``capacity`` and any other columns.
-    Items of a sequence lie one after another from offset 0 without gaps.
-    Ties and repeated rows are separate items.  No items give no sequences.
+    ``items`` has a ``length`` from 1 to ``capacity`` and any other columns;
+    columns named like the two new ones are replaced.  Items of a sequence lie
+    one after another from offset 0 without gaps.  Ties and repeated rows are
+    separate items.  No items give no sequences.
 
     Each round is written to the session's shared folder before the next one
     reads it, so an item's place never depends on a task that ran twice.
     """
-    spark = items.sparkSession
+    spark, items = items.sparkSession, items.drop("sequence_id", "offset")
     members = F.array(F.struct(*[F.col(f"`{c}`") for c in items.columns]))
     folder = fresh_dir(spark, "packing")
-    items.select(F.col("length").alias("fill"), members.alias("items")).write.parquet(f"{folder}/0")
+    items.select(F.col("length").cast("long").alias("fill"), members.alias("items")).write.parquet(f"{folder}/0")
     open_bins = spark.read.parquet(f"{folder}/0")
     item_type = open_bins.schema["items"].dataType.simpleString()
     schema = f"group long, bin long, fill long, final boolean, items {item_type}, offsets array<bigint>"
     groups, level, done = -(-open_bins.count() // group_items), 0, []
+    key = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
     while groups:
         level += 1
-        last = groups == 1
-        # In later rounds, whole groups of leftovers meet.
-        key = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)) if level == 1 else F.floor(F.col("group") / FAN_IN)
         packed = (
             open_bins.select(key.alias("group"), "fill", "items")
             .groupBy("group")
-            .applyInArrow(_pack_group(capacity, last), schema)
+            .applyInArrow(_pack_group(capacity, groups == 1), schema)
         )
         packed.write.parquet(f"{folder}/{level}")
         packed = spark.read.parquet(f"{folder}/{level}")
         done.append(packed.filter("final").withColumn("level", F.lit(level)))
-        open_bins = packed.filter("not final")
-        groups = 0 if last else -(-groups // FAN_IN)
+        open_bins, before = packed.filter("not final"), groups
+        groups = -(-open_bins.count() // group_items)
+        if 2 * groups > before > 1:
+            done.append(_pack_by_length(open_bins, capacity).withColumn("level", F.lit(level + 1)))
+            break
+        # Whole groups of leftovers meet.
+        key = F.floor(F.col("group") * groups / before)
     if not done:
         return items.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).limit(0)
     bins = done[0]
     for more in done[1:]:
         bins = bins.unionByName(more)
     placed = bins.select(
-        F.xxhash64("level", "group", "bin").alias("sequence_id"),
+        # Groups hold fewer than 2^24 sequences; the step by length has a single group, 0, and may use its bits.
+        (F.shiftleft(F.col("level").cast("long"), 57) + F.shiftleft("group", 24) + F.col("bin")).alias("sequence_id"),
         F.inline(F.arrays_zip(F.col("items").alias("item"), F.col("offsets").alias("offset"))),
     )
     return placed.select("item.*", "sequence_id", "offset")
 
 
+def _pack_by_length(open_bins: DataFrame, capacity: int) -> DataFrame:
+    """Final sequences from open ones, each of which stays in its task and learns its place from a plan of bounded size."""
+    counts = dict(open_bins.groupBy("fill").count().collect())  # at most one row per length up to the capacity
+    plan = best_fit_by_length(counts, capacity)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            at = np.searchsorted(plan.items, numbers, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(plan.sequences[at] + numbers - plan.items[at]), pa.array(plan.offsets[at]), *batch.columns[1:]],
+                ["bin", "at", "fill", "items", "offsets"],
+            )
+
+    numbered = number_rows(open_bins.select((-F.col("fill")).alias("order"), "fill", "items", "offsets"), "number", ["order"])
+    item_type = open_bins.schema["items"].dataType.simpleString()
+    placed = numbered.select("number", "fill", "items", "offsets").mapInArrow(
+        place, f"bin long, at long, fill long, items {item_type}, offsets array<bigint>"
+    )
+    offsets = F.transform("offsets", lambda offset: offset + F.col("at"))
+    return placed.select(F.lit(0).cast("long").alias("group"), "bin", "fill", F.lit(True).alias("final"), "items", offsets.alias("offsets"))
+
+
 def _pack_group(capacity: int, last: bool) -> Callable[[pa.Table], pa.Table]:
     """Packs one group; a sequence is final when under a 256th of it is free, or in the last round."""
 

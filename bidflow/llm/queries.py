@@ -41,13 +41,14 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Digests of every document's piece ids and of the text decoded from them."""
+    """Digests of every document's piece ids, of the text decoded from them, and of the source bytes where its pieces end."""
     encoded = pieces.encode_with_offsets(table(spark, sf_dir, "documents"), pieces.model_path())
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("ends").cast("array<string>"), ","), 256).alias("ends_sha256"),
     )
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from bidflow.llm.lengths import length_histogram, ranks_path, token_counts, tokens_within
-from bidflow.llm.packing import pack, token_pieces, tokenizer_path, word_tokenizer
+from bidflow.llm.packing import best_fit, best_fit_by_length, pack, token_pieces, tokenizer_path, word_tokenizer
 from bidflow.llm.pieces import SPACE, CharacterMap, encode_with_offsets, encoder, model_path
 from bidflow.llm.quality import quality_verdicts, script, text_counts, token_entropy
 
@@ -55,11 +55,8 @@ def test_packing(texts):
     assert whole == {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(ODD)}
 
 
-# Groups of a few items leave more room than one group of all.
-@pytest.mark.parametrize(("group_items", "excess"), [(200_000, 1.03), (30, 1.1)])
-def test_sequences_are_full_and_gapless(spark, group_items, excess):
-    lengths = [(i, 1 + i * i % 97) for i in range(600)]
-    packed = pack(spark.createDataFrame(lengths, "doc_id long, length long"), capacity=100, group_items=group_items).collect()
+def sequence_count(packed, lengths, capacity=100):
+    """Checks that all items are there and lie gapless in their sequences, and counts those."""
     assert sorted((r.doc_id, r.length) for r in packed) == lengths
     sequences: dict[int, list] = {}
     for row in packed:
@@ -69,8 +66,40 @@ def test_sequences_are_full_and_gapless(spark, group_items, excess):
         for offset, length in sorted(items):
             assert offset == end
             end += length
-        assert end <= 100
-    assert len(sequences) <= excess * sum(n for _, n in lengths) / 100 + 1
+        assert end <= capacity
+    return len(sequences)
+
+
+# Groups of a few items leave more room than one group of all.
+@pytest.mark.parametrize(("group_items", "excess"), [(200_000, 1.03), (30, 1.1)])
+def test_sequences_are_full_and_gapless(spark, group_items, excess):
+    lengths = [(i, 1 + i * i % 97) for i in range(600)]
+    items = spark.createDataFrame(lengths, "doc_id long, length long").selectExpr("*", "'old' as offset")
+    packed = pack(items, capacity=100, group_items=group_items).collect()
+    assert sequence_count(packed, lengths) <= excess * sum(n for _, n in lengths) / 100 + 1
+
+
+def test_sequences_that_stay_open_are_not_gathered(spark):
+    # Two of the long items never fit together, and short ones are few.
+    lengths = [(i, 51 + i % 20) for i in range(500)] + [(500 + i, 30 + i % 5) for i in range(40)]
+    packed = pack(spark.createDataFrame(lengths, "doc_id long, length long"), capacity=100, group_items=30).collect()
+    assert sequence_count(packed, lengths) == 500
+
+
+def test_best_fit_by_length_equals_best_fit():
+    rng = np.random.default_rng(4)
+    for high in (5, 40, 70, 100):
+        lengths = -np.sort(-rng.integers(1, high + 1, 700))
+        plan = best_fit_by_length(dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)))), 100)
+        numbers = np.arange(len(lengths))
+        at = np.searchsorted(plan.items, numbers, side="right") - 1
+        sequences, offsets = plan.sequences[at] + numbers - plan.items[at], plan.offsets[at]
+        fills = np.bincount(sequences, lengths)
+        assert sorted(fills) == sorted(best_fit(lengths, 100)[1])
+        order = np.lexsort((offsets, sequences))
+        ends = (offsets + lengths)[order]
+        same = np.diff(sequences[order]) == 0
+        assert (offsets[order][1:] == np.where(same, ends[:-1], 0)).all()
 
 
 def test_packing_nothing(spark):
