@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import mix, run_hashes
 from bidflow.llm.similar import SIMILARITY, linked_groups
-from bidflow.storage import shuffles_discarded, stored
+from bidflow.storage import discard, fresh_dir, shuffles_discarded, stored
 
 SHINGLE_CHARS = 8
+SPACES = " \t\n\x0b\f\r"
 # Lines that share 0.8 of their shingles agree in one of ten keys of four least
 # shingles with a chance of over 0.99.
 BANDS, ROWS = 10, 4
@@ -82,21 +83,27 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     Rows with a null id come first and, like rows that repeat an id, are
     told apart by their text.  Lines end at ``\\n``.
     """
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "lines")
     text, order = F.col(text_col), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    lines = df.filter(text.isNotNull()).select(order.alias("at"), F.posexplode(F.split(text, "\n")).alias("line_no", "text"))
-    lines = lines.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.xxhash64("text").alias("id"), F.struct("at", "line_no").alias("place"), "text")
+    # Taken from whole documents first, so that no line carries its document's text along.
+    split = df.filter(text.isNotNull()).select(order.alias("at"), F.split(text, "\n").alias("lines"))
+    lines = split.select("at", F.posexplode("lines").alias("line_no", "text")).filter(F.ltrim("text", F.lit(SPACES)) != "")
+    lines = lines.select(F.xxhash64("text").alias("id"), F.struct("at", "line_no").alias("place"), "text")
     texts = lines.select("id", "text")
     keys = texts.mapInArrow(_sign, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
     groups = linked_groups(keys, texts, line_shingles, similar_lines)
-    # Only lines with a second one like them, near or equal, need to be looked up.
-    firsts = lines.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("times"))
-    firsts = firsts.join(groups, "id", "left").withColumn("group_id", F.coalesce("component", "id"))
-    firsts = firsts.filter("times > 1 or component is not null")
-    kept = firsts.groupBy("group_id").agg(F.min("place").alias("kept"))
-    with shuffles_discarded(df.sparkSession):
+    with shuffles_discarded(spark):
+        lines.select("id", "place").write.parquet(path)
+        places = spark.read.parquet(path)
+        # Only lines with a second one like them, near or equal, need to be looked up.
+        firsts = places.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("times"))
+        firsts = firsts.join(groups, "id", "left").withColumn("group_id", F.coalesce("component", "id"))
+        firsts = firsts.filter("times > 1 or component is not null")
+        kept = firsts.groupBy("group_id").agg(F.min("place").alias("kept"))
         repeated = stored(firsts.join(kept, "group_id").select("id", "kept"), "repeated-lines")
-        removed = lines.join(repeated, "id").filter("place != kept").select("place.*")
+        removed = places.join(repeated, "id").filter("place != kept").select("place.*")
         removed = stored(removed.groupBy("at").agg(F.sort_array(F.collect_set("line_no")).alias("_removed")), "removed-lines")
+    discard(spark, path)
     stay = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_removed", i))
     return (
         df.withColumn("_at", order)
