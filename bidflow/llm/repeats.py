@@ -103,6 +103,16 @@ def _block(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return ((hashes >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
 
 
+def _grouped(keys: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each value stands, in ascending order; one sort serves all values."""
+    if not len(keys):
+        return {}
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    firsts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    return dict(zip(ranked[firsts].tolist(), np.split(order, firsts[1:])))
+
+
 def _packed(**columns) -> dict:
     """One row; arrays travel as bytes."""
     return {k: v.tobytes() if isinstance(v, np.ndarray) else v for k, v in columns.items()}
@@ -149,8 +159,8 @@ def repeated_windows(
         number, block = table["chapter"][0].as_py(), chapter.block(blocks)
         anchors = chapter.anchors[chapter.first]
         out = [
-            _packed(block=b, chapter=number, anchors=anchors[block == b], hashes=chapter.hashes[block == b])
-            for b in np.unique(block).tolist()
+            _packed(block=b, chapter=number, anchors=anchors[own], hashes=chapter.hashes[own])
+            for b, own in _grouped(block).items()
         ]
         return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("chapter", pa.int32()), ("anchors", pa.binary()), ("hashes", pa.binary())]))
 
@@ -171,11 +181,16 @@ def repeated_windows(
     states = spark.read.parquet(path)
 
     def segment_states(chapter: _Chapter, answers: pa.Table) -> np.ndarray:
-        out, block = np.zeros(len(chapter.first), np.uint8), chapter.block(blocks)
+        out, places = np.zeros(len(chapter.first), np.uint8), _grouped(chapter.block(blocks))
         for b, own in zip(answers["block"].to_pylist(), _column(answers, "states", np.uint8)):
-            out[block == b] = own
+            out[places[b]] = own
         return out
 
+    def to_compare(chapter: _Chapter, state: np.ndarray) -> dict[int, np.ndarray]:
+        """By block, the distinct segments that it compares in full."""
+        chosen = np.flatnonzero(state == _COMPARE)
+        return {b: chosen[own] for b, own in _grouped(chapter.block(blocks)[chosen]).items()}
+
     def flat(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """All places start, start + 1, ... of ranges, end to end."""
         return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -188,8 +203,8 @@ def repeated_windows(
     def crowded_windows(chapter: _Chapter, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         row, start = window_places(chapter, np.flatnonzero(state == _CROWDED))
         hashes = np.empty(len(row), np.uint64)
-        for r in np.unique(row):
-            hashes[row == r] = run_hashes(chapter.values[r], rule.window)[start[row == r]]
+        for r, own in _grouped(row).items():
+            hashes[own] = run_hashes(chapter.values[r], rule.window)[start[own]]
         return row, start, hashes
 
     sent = "block long, chapter int, crowded boolean, {0}".format(", ".join(f"{c} binary" for c in ("items", "sizes", "anchors", "documents", "starts")))
@@ -199,17 +214,16 @@ def repeated_windows(
         if not table.num_rows or not answers.num_rows:
             return sent_schema.empty_table()
         chapter, number, out = _Chapter(rule, table), table["chapter"][0].as_py(), []
-        state, block = segment_states(chapter, answers), chapter.block(blocks)
-        for b in np.unique(block[state == _COMPARE]).tolist():
-            at = chapter.first[(state == _COMPARE) & (block == b)]
+        state = segment_states(chapter, answers)
+        for b, chosen in to_compare(chapter, state).items():
+            at = chapter.first[chosen]
             sizes = chapter.counts[at] + rule.window - 1
             values = [chapter.values[r][s : s + n] for r, s, n in zip(chapter.rows[at], chapter.starts[at], sizes)]
             documents = (number << 32) + chapter.order[chapter.rows[at]]
             out.append(_packed(block=b, chapter=number, crowded=False, items=np.concatenate(values), sizes=sizes, anchors=chapter.anchors[at], documents=documents, starts=chapter.starts[at]))
         row, start, hashes = crowded_windows(chapter, state)
         to, none = _block(hashes, blocks), np.empty(0)
-        for b in np.unique(to).tolist():
-            own = to == b
+        for b, own in _grouped(to).items():
             out.append(_packed(block=b, chapter=number, crowded=True, items=hashes[own], sizes=none, anchors=none, documents=(number << 32) + chapter.order[row[own]], starts=start[own]))
         return pa.Table.from_pylist(out, sent_schema)
 
@@ -240,16 +254,16 @@ def repeated_windows(
             return result([], [], [], [])
         chapter = _Chapter(rule, table)
         told = answers.filter(pa.compute.is_null(answers["crowded"]))
-        state, block = segment_states(chapter, told), chapter.block(blocks)
+        state = segment_states(chapter, told)
         marks = [np.zeros(max(0, len(v) - rule.window + 1), bool) for v in chapter.values]
         offsets = np.concatenate([[0], np.cumsum([len(m) for m in marks])])
         every = np.concatenate(marks)
         crowded_row, crowded_start, hashes = crowded_windows(chapter, state)
-        to = _block(hashes, blocks)
+        segments, windows = to_compare(chapter, state), _grouped(_block(hashes, blocks))
         for crowded in (False, True):
             own = answers.filter(pa.compute.equal(answers["crowded"], crowded))
             for b, found in zip(own["block"].to_pylist(), _column(own, "states", np.uint8)):
-                row, start = (crowded_row[to == b], crowded_start[to == b]) if crowded else window_places(chapter, np.flatnonzero((state == _COMPARE) & (block == b)))
+                row, start = (crowded_row[windows[b]], crowded_start[windows[b]]) if crowded else window_places(chapter, segments[b])
                 every[offsets[row] + start] |= found.astype(bool)
         # A later copy of a segment repeats all of it; a copy in the same document may share the first one's marks.
         first = chapter.first[chapter.kind]
