@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from bidflow.functions.dates import day_text, hour_text
 from bidflow.operators.motels import motel_table
 from bidflow.operators.pricing import market_order
+from bidflow.schemas import TARGET_MARKETS
 
 
 def cheapest_bid_per_motel_hour(converted: DataFrame) -> DataFrame:
     """Per (motelId, hour): the cheapest market and its price, ties to US, then CA, then MX."""
-    best = (
-        converted.where(F.col("motelId").isNotNull())
-        .groupBy("motelId", "bid_hour")
-        .agg(F.min(F.struct(F.col("price_eur"), market_order().alias("o"), F.col("losa"))).alias("best"))
-    )
-    return best.select("motelId", hour_text("bid_hour").alias("bid_time"), F.col("best.losa").alias("losa"), F.col("best.price_eur").alias("price_eur"))
+    # Plain minima are kept in a hash table; a minimum of structs would sort all bids.
+    of_market = [F.min(F.when(F.col("losa") == m, F.col("price_eur"))).alias(m) for m in TARGET_MARKETS]
+    least = converted.where(F.col("motelId").isNotNull()).groupBy("motelId", "bid_hour").agg(*of_market)
+    least = least.withColumn("price_eur", F.least(*TARGET_MARKETS))
+    market = F.coalesce(*[F.when(F.col(m) == F.col("price_eur"), F.lit(m)) for m in TARGET_MARKETS])
+    return least.select("motelId", hour_text("bid_hour").alias("bid_time"), market.alias("losa"), "price_eur")
 
 
 def top_cheapest_motels(converted: DataFrame, motels: DataFrame, k: int = 3) -> DataFrame:
