@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Folders that this process named, the only ones it may delete.
-_fresh: set[str] = set()
+# Folders that this process named, the only ones it may delete, with the thread that asked for each.
+_fresh: dict[str, int] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder (not created yet)."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    _fresh.add(path)
+    _fresh[path] = threading.get_ident()
     return path
 
 
@@ -49,6 +50,17 @@ def discard(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+@contextmanager
+def scratch_discarded(spark: SparkSession) -> Iterator[None]:
+    """Deletes at the end all folders that this thread got from :func:`fresh_dir` inside, for steps whose result is written elsewhere."""
+    before = set(_fresh)
+    try:
+        yield
+    finally:
+        for path in [path for path, thread in _fresh.items() if thread == threading.get_ident() and path not in before]:
+            discard(spark, path)
+
+
 @contextmanager
 def shuffles_discarded(spark: SparkSession) -> Iterator[None]:
     """Inside, each query deletes its shuffle files when it ends, for jobs of many steps that write what the next one reads.

@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame.  All but the
 last return the columns of ``documents``.  ``run`` writes each stage's result to
-the session's shared folder and reads it for the next one.
+the session's shared folder and reads it for the next one; what a stage wrote on
+the way is deleted when it ends.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from bidflow.llm.packing import pack, token_pieces, tokenizer_path
 from bidflow.llm.pieces import model_path
 from bidflow.llm.quality import drop_low_quality
 from bidflow.llm.substrings import drop_repeated_strings
-from bidflow.storage import fresh_dir, shuffles_discarded
+from bidflow.storage import fresh_dir, scratch_discarded, shuffles_discarded
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, path = spark.read.parquet(f"{sf_dir}/documents.parquet"), fresh_dir(spark, "corpus")
     with shuffles_discarded(spark):
         for i, (_, stage) in enumerate(STAGES):
-            stage(spark, docs, sf_dir).write.parquet(f"{path}/{i}")
+            with scratch_discarded(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{path}/{i}")
             docs = spark.read.parquet(f"{path}/{i}")
     return docs

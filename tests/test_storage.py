@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from bidflow.sources.parallelism import SPREAD_BELOW_PARTITIONS, spread
-from bidflow.storage import committed_subfolders, fresh_dir, path_exists, shared_dir
+from bidflow.storage import committed_subfolders, fresh_dir, path_exists, scratch_discarded, shared_dir
 
 
 def test_fresh_dirs_are_new_and_under_the_shared_folder(spark):
@@ -15,6 +15,15 @@ def test_fresh_dirs_are_new_and_under_the_shared_folder(spark):
     assert not path_exists(spark, a)
 
 
+def test_scratch_is_deleted_and_nothing_else(spark):
+    kept = fresh_dir(spark, "x")
+    with scratch_discarded(spark):
+        gone = fresh_dir(spark, "x")
+        for path in (kept, gone):
+            spark.range(3).write.parquet(path)
+    assert path_exists(spark, kept) and not path_exists(spark, gone)
+
+
 def test_committed_subfolders_need_a_success_marker(spark, scratch):
     spark.range(3).write.parquet(os.path.join(scratch, "done"))
     os.makedirs(os.path.join(scratch, "half"))
