@@ -5,8 +5,9 @@ in a bucket, where every member is compared with the one of least id.  That
 settles groups of similar texts with one comparison for each.  Members of
 buckets that it does not settle, such as texts around a common passage, meet
 again by their rarest shingles.  Two sets of which 0.8 is common share one of
-the rarest of either, which a common passage is not, so few pairs are left to
-compare and no similar one is missed.
+the rarest of either, which a common passage is not.  Of those that do, most
+pairs below the threshold are told by sketches of their sets alone, so few are
+left to compare and no similar one is missed.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidflow.llm.components import connected_components
-from bidflow.storage import discard, fresh_dir, shuffles_discarded
+from bidflow.llm.hashing import mix
+from bidflow.storage import discard, fresh_dir, scratch_discarded, shuffles_discarded
 
 
 # Similar texts share at least this part of the shingles that either has.
 SIMILARITY = 0.8
+# 64-bit words of a sketch.
+SKETCH_WORDS = 8
 
 
 def similar_groups(
@@ -92,50 +96,71 @@ def _linked_groups(
     grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     unsettled = members.join(mixed.select("key"), "key", "left_semi").select("id").distinct()
-    pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of)
     linked = f"{fresh_dir(spark, 'links')}/linked"
-    _compare(pairs, texts, similar).filter("similar").write.parquet(linked)
+    with scratch_discarded(spark):
+        pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of)
+        _compare(pairs, texts, similar).filter("similar").write.parquet(linked)
     links = spark.read.parquet(linked).select(F.col("id").alias("a"), F.col("head").alias("b"))
     groups = connected_components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     discard(spark, path)
     return groups
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the shingles fall on each of 512 places, as eight 64-bit words.
+
+    Shingles that two sets have in common cancel out, so their sketches differ
+    in no more places than the sets have shingles apart.
+    """
+    places = (mix(shingles.astype(np.uint64)) >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _pairs_by_rarest_shingles(texts: DataFrame, groups: DataFrame, shingles_of: Callable[[str], np.ndarray]) -> DataFrame:
     """``id`` and ``head`` of all pairs that may be similar and are not in one group yet.
 
     All shingles are put in one order, from rare to frequent.  Sets of ``m`` and
     ``n`` shingles that are similar have ``s * (m + n) / (1 + s)`` in common, so
-    at the first common one each has at least so many to come.
+    at the first common one each has at least so many to come, and their
+    sketches differ in no more places than the rest of both.
     """
     spark, path = texts.sparkSession, fresh_dir(texts.sparkSession, "shingles")
+    sketched = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles = [shingles_of(text.as_py()).view(np.int64) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.list_(pa.int64()))], ["id", "shingles"])
+            shingles = [shingles_of(text.as_py()) for text in batch.column(1)]
+            words = np.array([sketch(own) for own in shingles], np.int64).reshape(-1, SKETCH_WORDS).T
+            lists = pa.array([own.view(np.int64) for own in shingles], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, *map(pa.array, words)], ["id", "shingles", *sketched])
 
     def common(both: Column) -> Column:
         return F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
 
-    texts.select("id", "text").mapInArrow(split, "id long, shingles array<long>").write.parquet(f"{path}/all")
-    shingles = spark.read.parquet(f"{path}/all").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    texts.select("id", "text").mapInArrow(split, ", ".join(["id long, shingles array<long>", *[f"{c} long" for c in sketched]])).write.parquet(f"{path}/all")
+    whole = spark.read.parquet(f"{path}/all")
+    shingles = whole.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     shared = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1"), "key")
     # Counted from the frequent end, as shingles of one text only come first and meet nobody.
     to_come = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("times"), F.desc("key")))
     rarest = shared.withColumn("to_come", to_come).filter(F.col("to_come") >= common(F.col("n") * (1 + SIMILARITY)))
-    rarest = rarest.join(groups, "id", "left").select("key", "id", "n", "to_come", F.coalesce("component", "id").alias("component"))
+    rarest = rarest.join(groups, "id", "left").join(whole.select("id", *sketched), "id")
+    rarest = rarest.select("key", "id", "n", "to_come", F.coalesce("component", "id").alias("component"), *sketched)
     rarest.write.parquet(f"{path}/rarest")
     rarest = spark.read.parquet(f"{path}/rarest")
     mixed = rarest.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     longer = rarest.join(mixed.select("key"), "key", "left_semi")
     # The shorter set of a pair has even more in common, which leaves fewer shingles to look up.
     shorter = longer.filter(F.col("to_come") >= common(F.col("n") * 2))
-    shorter = shorter.select("key", *[F.col(c).alias(f"short_{c}") for c in ("id", "n", "to_come", "component")])
+    shorter = shorter.select("key", *[F.col(c).alias(f"short_{c}") for c in ("id", "n", "to_come", "component", *sketched)])
+    both = F.col("n") + F.col("short_n")
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"short_{c}"))) for c in sketched), F.lit(0))
     return (
         longer.join(shorter, "key")
         .filter("component != short_component and struct(short_n, short_id) < struct(n, id)")
-        .filter(F.least("to_come", "short_to_come") >= common(F.col("n") + F.col("short_n")))
+        .filter(F.least("to_come", "short_to_come") >= common(both))
+        .filter(apart <= both - 2 * common(both))
         .select("id", F.col("short_id").alias("head"))
         .distinct()
     )
