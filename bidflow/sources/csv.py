@@ -15,7 +15,11 @@ DELIMITER = ","
 # Stands for quoted empty text while a file is read; the reader takes plain empty text for null.
 _EMPTY = "\x00empty\x00"
 
+# Files whose values may hold line breaks are read in one piece each, so a large task writes several.
+ROWS_PER_FILE = 1_000_000
+
 _WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     "sep": DELIMITER,
     "quote": '"',
     "escape": '"',

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from bidflow.operators.rates import rate_line_mapping, rate_lines_from_text
 from bidflow.operators.quality import erroneous_counts
 from bidflow.schemas import RATE_SCHEMA
@@ -31,6 +33,15 @@ def test_csv_sink_round_trip_keeps_odd_text(spark, scratch):
     assert normalize(tuple(r) for r in back.collect()) == normalize(tuple(r) for r in counts.collect())
 
 
+def test_large_tasks_write_several_csv_files(spark, scratch):
+    """A file is read back by one task, so its size must not grow with the task that wrote it."""
+    path = os.path.join(scratch, "numbers")
+    write_csv(spark.range(2_500_000).coalesce(1), path)
+    files = read_csv_output(spark, path, "id bigint").groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.sum("id").alias("ids")).collect()
+    assert sorted(f.n for f in files) == [500_000, 1_000_000, 1_000_000]
+    assert sum(f.ids for f in files) == 2_500_000 * 2_499_999 // 2
+
+
 def test_csv_rates_bind_by_position(spark, scratch):
     path = os.path.join(scratch, "rates.csv")
     with open(path, "w", encoding="utf-8") as handle:
