@@ -16,25 +16,26 @@ FORECAST_DAYS = 7
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def exact_medians(prices: DataFrame, keys: list[str], value: str = "price_eur", times: Column | None = None) -> DataFrame:
+def exact_medians(prices: DataFrame, keys: list[str], value: str = "price_eur") -> DataFrame:
     """The keys and ``median_eur``, the exact median of a decimal column; the mean of the middle two for an even number.
 
-    A row counts once, or as often as ``times`` says.
-
-    Equal prices are counted first.  Whole euros show between which prices the
-    middle lies, and only those are put in order, so no task ever holds the
-    rows of a group: at most one row per whole euro, then one per thousandth.
+    The rows of each whole euro are counted first.  That shows between which
+    prices the middle lies, and only those are counted singly and put in order,
+    so no task ever holds the rows of a group: at most one row per whole euro,
+    then one per thousandth.  ``prices`` is read twice.
     """
-    counts = prices.groupBy(*keys, value).agg(F.sum(F.lit(1) if times is None else times).alias("n")).withColumn("whole", F.floor(value))
-    wholes = counts.groupBy(*keys, "whole").agg(F.sum("n").alias("n"))
+    prices = prices.select(*keys, value, F.floor(value).alias("whole"))
+    wholes = prices.groupBy(*keys, "whole").agg(F.count("*").alias("n"))
     below = Window.partitionBy(*keys).orderBy("whole")
     group = Window.partitionBy(*keys)
     wholes = wholes.select(*keys, "whole", "n", (F.sum("n").over(below) - F.col("n")).alias("before"), F.sum("n").over(group).alias("rows"))
     # The middle rows, counted from 1: one for an odd number of rows, two for an even one.
     low, high = F.floor((F.col("rows") + 1) / 2), F.floor(F.col("rows") / 2) + 1
-    wholes = wholes.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low)).drop("n")
+    # Stored, so that its size is known and the prices stay in place for the join unless it is large.
+    wholes = stored(wholes.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low)).drop("n"), "middle-euros")
     inside = Window.partitionBy(*keys, "whole").orderBy(value)
-    near = counts.join(wholes, [*keys, "whole"]).withColumn("upto", F.col("before") + F.sum("n").over(inside))
+    near = prices.join(wholes, [*keys, "whole"]).groupBy(*keys, "whole", "before", "rows", value).agg(F.count("*").alias("n"))
+    near = near.withColumn("upto", F.col("before") + F.sum("n").over(inside))
     middle = near.where((F.col("upto") - F.col("n") < high) & (F.col("upto") >= low))
     return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).cast("decimal(30,4)").alias("median_eur"))
 
@@ -99,18 +100,19 @@ def motel_price_forecast(converted: DataFrame, days: int = FORECAST_DAYS) -> Dat
     """
     own = ["motelId", "losa"]
     day = F.floor(F.col("bid_hour") / 24)
-    counted = converted.where("motelId is not null").groupBy(*own, day.alias("day"), "price_eur").agg(F.count("*").alias("n"))
-    counted = stored(counted.withColumn("weekday", weekday(F.col("day"))), "forecast-prices")
-    middle = exact_medians(counted, own, times=F.col("n")).where("median_eur > 0")
-    means = counted.groupBy(*own, "weekday").agg((F.sum(F.col("price_eur") * F.col("n")).cast("double") / F.sum("n")).alias("mean"))
+    prices = converted.where("motelId is not null").select(*own, day.alias("day"), weekday(day).alias("weekday"), "price_eur")
+    # Converted once, as every step below reads them.
+    prices = stored(prices, "forecast-prices")
+    middle = exact_medians(prices, own).where("median_eur > 0")
+    means = prices.groupBy(*own, "weekday").agg((F.sum("price_eur").cast("double") / F.count("*")).alias("mean"))
     ratio = F.col("mean") / F.col("median_eur").cast("double")
     factors = means.join(middle, own).groupBy("weekday").agg(F.percentile_approx(ratio, 0.5, 10000).alias("factor"))
     # At most seven rows.
     factors = F.broadcast(stored(factors.where("factor > 0"), "weekday-factors"))
     factor = F.coalesce("factor", F.lit(1.0))
-    even = counted.join(factors, "weekday", "left").withColumn("even_eur", (F.col("price_eur").cast("double") / factor).cast("decimal(29,3)"))
-    levels = exact_medians(even, own, "even_eur", F.col("n"))
-    last = counted.agg(F.max("day")).scalar()
+    even = prices.join(factors, "weekday", "left").withColumn("even_eur", (F.col("price_eur").cast("double") / factor).cast("decimal(29,3)"))
+    levels = exact_medians(even, own, "even_eur")
+    last = prices.agg(F.max("day")).scalar()
     ahead = levels.withColumn("last", last).select(*own, "median_eur", F.explode(F.sequence(F.col("last") + 1, F.col("last") + days)).alias("day"))
     return ahead.withColumn("weekday", weekday(F.col("day"))).join(factors, "weekday", "left").select(
         *own, F.date_from_unix_date(F.col("day").cast("int")).cast("string").alias("forecast_day"),

@@ -59,3 +59,10 @@ def test_small_rate_table_is_broadcast(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(analytics.top3_cheapest_motels_per_hour_market(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("query", [analytics.motel_price_forecast])
+def test_medians_leave_the_prices_in_place(spark, query):
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
