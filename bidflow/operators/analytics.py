@@ -1,8 +1,8 @@
 """Price analytics over the converted bids.
 
 All inputs are the hour-keyed converted bids (motelId, bid_hour, losa,
-price_eur).  Each query reduces them with a map-side-combinable aggregate
-before any wider operation:
+price_eur).  Each query reduces them before any wider operation, with a
+map-side-combinable aggregate unless its groups are a motel's single hours:
 
 * "pick the best row of a group" is ``min`` over a struct whose fields are the
   sort keys: a partial aggregate combined in every task before the shuffle,
@@ -21,6 +21,7 @@ from bidflow.functions.dates import day_text, hour_text
 from bidflow.operators.motels import motel_table
 from bidflow.operators.pricing import market_order
 from bidflow.schemas import TARGET_MARKETS
+from bidflow.sources.parallelism import deal
 
 
 def cheapest_bid_per_motel_hour(converted: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def motel_price_changes(converted: DataFrame) -> DataFrame:
     ).withColumn("price_change", (F.col("price_eur") - F.col("prev_price_eur")).cast("decimal(30,3)"))
 
 
-def motel_price_volatility(converted: DataFrame) -> DataFrame:
+def motel_price_volatility(converted: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per motel, market and day: how much the motel's hourly least EUR price moves.
 
     Repeats and several bids in one hour collapse to the hour's least price
@@ -135,14 +136,14 @@ def motel_price_volatility(converted: DataFrame) -> DataFrame:
     (exact), their mean (the exact sum over the hours, as a double) and the
     relative range (greatest minus least, over least, as a double; NULL when
     the least price is not positive).
+
+    A motel's bids of one day meet in one of ``tasks`` tasks, where both
+    groupings take place.
     """
-    hourly = (
-        converted.where(F.col("motelId").isNotNull())
-        .groupBy("motelId", "losa", "bid_hour")
-        .agg(F.min("price_eur").alias("price_eur"))
-        .withColumn("bid_day", day_text("bid_hour"))
-    )
-    daily = hourly.groupBy("motelId", "losa", "bid_day").agg(
+    day = F.floor(F.col("bid_hour") / 24).alias("day")
+    known = converted.where(F.col("motelId").isNotNull()).select("motelId", "losa", day, "bid_hour", "price_eur")
+    hourly = deal(known, ["motelId", "losa", "day"], tasks).groupBy("motelId", "losa", "day", "bid_hour").agg(F.min("price_eur").alias("price_eur"))
+    daily = hourly.groupBy("motelId", "losa", "day").agg(
         F.count(F.lit(1)).alias("hours"),
         F.min("price_eur").alias("min_eur"),
         F.max("price_eur").alias("max_eur"),
@@ -151,7 +152,7 @@ def motel_price_volatility(converted: DataFrame) -> DataFrame:
     spread_eur = (F.col("max_eur") - F.col("min_eur")).cast("double")
     relative = F.when(F.col("min_eur") > 0, spread_eur / F.col("min_eur").cast("double"))
     return daily.select(
-        "motelId", "losa", "bid_day", "hours", "min_eur", "max_eur",
+        "motelId", "losa", day_text(F.col("day") * 24).alias("bid_day"), "hours", "min_eur", "max_eur",
         (F.col("sum_eur").cast("double") / F.col("hours")).alias("avg_eur"),
         relative.alias("relative_range"),
     )

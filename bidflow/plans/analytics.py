@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidflow.operators import analytics as ops
 from bidflow.operators import market, premiums
 from bidflow.operators.pricing import converted_bids
+from bidflow.sources.parallelism import tasks_for
 from bidflow.sources.tables import Tables
 
 
@@ -53,8 +54,8 @@ def motel_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def motel_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per motel, market and day, the spread and deviation of the motel's hourly least EUR price."""
-    converted, _ = _converted(spark, tables_dir)
-    return ops.motel_price_volatility(converted)
+    converted, t = _converted(spark, tables_dir)
+    return ops.motel_price_volatility(converted, tasks_for(t.bid_feed))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Spread few-partition inputs across the task slots before CPU-heavy per-row work."""
+"""How many tasks share the rows of a table: before CPU-heavy per-row work, and before grouping by many keys."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 # A scan with fewer partitions than this (and than the task slots) is spread.
 SPREAD_BELOW_PARTITIONS = 64
+# Rows of a table that one task groups, when they are dealt by key.
+ROWS_PER_TASK = 250_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -32,3 +36,21 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= min(slots, SPREAD_BELOW_PARTITIONS):
         return df
     return df.repartition(slots)
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks to deal a table's rows to, so that none gets many more than ``ROWS_PER_TASK``; at least one per task slot.
+
+    For fresh table scans only: Parquet files tell their row counts without being read.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, ceil(table.count() / ROWS_PER_TASK))
+
+
+def deal(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """Rows with equal keys in one task, for grouping by these keys and any others when most groups are small.
+
+    Spark otherwise groups the rows of each input piece before it moves them,
+    which holds nearly all of them in memory and saves little.  Without
+    ``tasks``, Spark chooses their number.
+    """
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)

@@ -66,3 +66,11 @@ def test_medians_leave_the_prices_in_place(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [analytics.motel_price_volatility])
+def test_bids_are_dealt_before_they_are_grouped(spark, query):
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    above, below = plan.rsplit("Exchange hashpartitioning(motelId", 1)
+    assert "HashAggregate(keys=[motelId" in above
+    assert "HashAggregate(keys=[motelId" not in below

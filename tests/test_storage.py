@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from bidflow.sources.parallelism import SPREAD_BELOW_PARTITIONS, spread
+from bidflow.sources.parallelism import ROWS_PER_TASK, SPREAD_BELOW_PARTITIONS, spread, tasks_for
 from bidflow.storage import committed_subfolders, fresh_dir, path_exists, scratch_discarded, shared_dir
 
 
@@ -43,3 +43,9 @@ def test_spread_only_few_partition_inputs(spark):
 def test_spread_leaves_streams_alone(spark, scratch):
     stream = spark.readStream.schema("value string").text(scratch)
     assert spread(stream) is stream
+
+
+def test_tasks_grow_with_the_rows(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(10)) == slots
+    assert tasks_for(spark.range(ROWS_PER_TASK * slots * 3 + 1)) == slots * 3 + 1
