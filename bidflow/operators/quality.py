@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bidflow.functions.dates import day_text, hour_text, parse_bid_hour
 from bidflow.functions.markers import error_flag, is_error, is_priced
 from bidflow.schemas import BID_FIELDS
+from bidflow.sources.parallelism import deal
 
 # The error count per motel, raw hour and message, as SQL over the bid view ``{view}``.
 MOTEL_ERROR_COUNTS_SQL = """
@@ -148,9 +149,12 @@ def top_motels_by_bids(bids: DataFrame, k: int = 20) -> DataFrame:
     return top_motels(counts, "row_count", k)
 
 
-def duplicate_bid_rows(bids: DataFrame) -> DataFrame:
-    """Rows that occur more than once across all 18 columns, with their number of copies."""
-    return bids.groupBy(*BID_FIELDS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+def duplicate_bid_rows(bids: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Rows that occur more than once across all 18 columns, with their number of copies.
+
+    Copies meet by motel and date in one of ``tasks`` tasks.
+    """
+    return deal(bids, ["motelId", "bidDate"], tasks).groupBy(*BID_FIELDS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def bid_error_flags(bids: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidflow.operators import quality as ops
 from bidflow.plans.jobs import ERROR_COUNT_SCHEMA, ERRONEOUS_DIR
 from bidflow.sources.csv import read_csv_output, write_csv
+from bidflow.sources.parallelism import tasks_for
 from bidflow.sources.tables import Tables
 from bidflow.storage import fresh_dir
 
@@ -76,7 +77,8 @@ def top_motels_by_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_bid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that occur more than once, with their number of copies."""
-    return ops.duplicate_bid_rows(Tables(spark, tables_dir).bid_feed)
+    bids = Tables(spark, tables_dir).bid_feed
+    return ops.duplicate_bid_rows(bids, tasks_for(bids))
 
 
 def bid_error_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
