@@ -107,17 +107,16 @@ def cheapest_motel_per_country_day(converted: DataFrame, motels: DataFrame) -> D
     )
 
 
-def motel_price_changes(converted: DataFrame) -> DataFrame:
+def motel_price_changes(converted: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each motel's least price per market and hour, with the previous hour's price and the change.
 
     Repeats collapse in the first aggregate, so a window partition holds one
-    row per hour of one motel and market: bounded by the time span.
+    row per hour of one motel and market: bounded by the time span.  ``tasks``
+    tasks share the bids, and then the hours.
     """
-    per_hour = (
-        converted.where(F.col("motelId").isNotNull())
-        .groupBy("motelId", "losa", "bid_hour")
-        .agg(F.min("price_eur").alias("price_eur"))
-    )
+    known = converted.where(F.col("motelId").isNotNull()).select("motelId", "losa", "bid_hour", "price_eur")
+    per_hour = deal(known, ["motelId", "losa", "bid_hour"], tasks).groupBy("motelId", "losa", "bid_hour").agg(F.min("price_eur").alias("price_eur"))
+    per_hour = deal(per_hour, ["motelId", "losa"], tasks)
     order = Window.partitionBy("motelId", "losa").orderBy("bid_hour")
     prev_hour = F.lag("bid_hour").over(order)
     prev_price = F.lag("price_eur").over(order)

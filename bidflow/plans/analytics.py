@@ -48,8 +48,8 @@ def cheapest_motel_per_country_day(spark: SparkSession, tables_dir: str) -> Data
 
 def motel_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each motel's least EUR price per market from one bid hour to its next."""
-    converted, _ = _converted(spark, tables_dir)
-    return ops.motel_price_changes(converted)
+    converted, t = _converted(spark, tables_dir)
+    return ops.motel_price_changes(converted, tasks_for(t.bid_feed))
 
 
 def motel_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:

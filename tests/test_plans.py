@@ -68,7 +68,7 @@ def test_medians_leave_the_prices_in_place(spark, query):
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("query", [analytics.motel_price_volatility, quality.duplicate_bid_rows])
+@pytest.mark.parametrize("query", [analytics.motel_price_volatility, quality.duplicate_bid_rows, analytics.motel_price_changes])
 def test_bids_are_dealt_before_they_are_grouped(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
     above, below = plan.rsplit("Exchange hashpartitioning(motelId", 1)
