@@ -47,7 +47,9 @@ def price_outliers(converted: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFr
     motel are left out; repeated bids repeat.
     """
     known = converted.where("motelId is not null").select("motelId", "bid_hour", "losa", "price_eur")
-    judged = known.join(exact_medians(known, ["motelId", "losa"]), ["motelId", "losa"])
+    # Stored, so that its size is known and the bids stay in place for the join unless it is large.
+    medians = stored(exact_medians(known, ["motelId", "losa"]), "motel-medians")
+    judged = known.join(medians, ["motelId", "losa"])
     usual = (F.col("price_eur") * factor >= F.col("median_eur")) & (F.col("price_eur") <= F.col("median_eur") * factor)
     return judged.where(~usual).select("motelId", hour_text("bid_hour").alias("bid_time"), "losa", "price_eur", "median_eur")
 

@@ -61,7 +61,7 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("query", [analytics.motel_price_forecast])
+@pytest.mark.parametrize("query", [analytics.motel_price_forecast, analytics.price_outliers])
 def test_medians_leave_the_prices_in_place(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
