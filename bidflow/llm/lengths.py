@@ -10,12 +10,12 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidflow.llm.workers import kept_tool
 from bidflow.storage import stored
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -29,9 +29,7 @@ def ranks_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-@lru_cache(maxsize=1)
-def byte_encoding(path: str):
-    """One byte-level encoding per Python worker."""
+def _read_encoding(path: str):
     import tiktoken
 
     with open(path, "rb") as f:
@@ -39,6 +37,11 @@ def byte_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def byte_encoding(path: str):
+    """One byte-level encoding per Python worker."""
+    return kept_tool(_read_encoding, path)
+
+
 def token_counts(df: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``n_tokens`` of every document; a null or empty text has 0.  Null and repeated ids are kept."""
     id_type = df.schema[id_col].dataType.simpleString()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import mix, run_hashes
 from bidflow.llm.similar import SIMILARITY, linked_groups
+from bidflow.llm.workers import release_tool
 from bidflow.storage import discard, fresh_dir, shuffles_discarded, stored
 
 SHINGLE_CHARS = 8
@@ -61,6 +62,7 @@ def line_keys(lines: pa.Array) -> pa.Array:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_tool()
     for batch in batches:
         yield pa.RecordBatch.from_arrays([batch.column(0), line_keys(batch.column(1))], ["id", "keys"])
 

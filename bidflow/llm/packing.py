@@ -17,7 +17,6 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.llm.numbering import number_rows
+from bidflow.llm.workers import kept_tool
 from bidflow.storage import fresh_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -88,10 +88,9 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker."""
-    return WordTokenizer(path)
+    return kept_tool(WordTokenizer, path)
 
 
 def token_pieces(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bidflow.llm.workers import kept_tool
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 CACHED_UNITS = 300_000
@@ -147,10 +148,9 @@ class PieceEncoder:
         return origin[starts], origin[ends]
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> PieceEncoder:
     """One encoder per Python worker."""
-    return PieceEncoder(path)
+    return kept_tool(PieceEncoder, path)
 
 
 def encode_with_offsets(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidflow.llm.hashing import run_hashes, window_minima, word_hashes
+from bidflow.llm.workers import release_tool
 from bidflow.storage import fresh_dir
 
 CHAPTER_BYTES = 16_000_000
@@ -69,6 +70,7 @@ class _Chapter:
     """The documents of one chapter in the order of their ids, and their segments."""
 
     def __init__(self, rule: Rule, table: pa.Table):
+        release_tool()
         rows = sorted(zip(table["id"].to_pylist(), table["text"].to_pylist(), range(table.num_rows)), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
         self.ids = [r[0] for r in rows]
         self.texts = [r[1] or "" for r in rows]
@@ -228,6 +230,7 @@ def repeated_windows(
         return pa.Table.from_pylist(out, sent_schema)
 
     def answer(table: pa.Table) -> pa.Table:
+        release_tool()
         out = []
         kind = rule.values("").dtype
         for crowded in (False, True):
