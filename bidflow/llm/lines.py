@@ -8,6 +8,7 @@ which the first line in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), line_keys(batch.column(1))], ["id", "keys"])
 
 
+# The last two, as most comparisons share a line with the one before.
+_recent_shingles = lru_cache(maxsize=2)(line_shingles)
+
+
 def similar_lines(a: str, b: str) -> bool:
     """Whether the lines share at least 0.8 of their shingles."""
-    one, other = line_shingles(a), line_shingles(b)
+    one, other = _recent_shingles(a), _recent_shingles(b)
     if min(len(one), len(other)) < SIMILARITY * max(len(one), len(other)):
         return False
     common = len(np.intersect1d(one, other, assume_unique=True))

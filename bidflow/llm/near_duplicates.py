@@ -11,6 +11,7 @@ band around the diagonal, must make 0.8 of all shingles that either text has.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -99,8 +100,12 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return aligned / (total - aligned)
 
 
+# The last two, as most comparisons share a text with the one before.
+_recent_shingles = lru_cache(maxsize=2)(labelled_shingles)
+
+
 def near_duplicate(a: str, b: str) -> bool:
-    return aligned_similarity(labelled_shingles(a), labelled_shingles(b)) >= SIMILARITY
+    return aligned_similarity(_recent_shingles(a), _recent_shingles(b)) >= SIMILARITY
 
 
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

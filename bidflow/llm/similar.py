@@ -5,7 +5,9 @@ in a bucket, where every member is compared with the one of least id.  That
 settles groups of similar texts with one comparison for each.  Members of
 buckets that it does not settle, such as texts around a common passage, meet
 again by their rarest shingles.  Two sets of which 0.8 is common share one of
-the rarest of either, which a common passage is not.  Of those that do, most
+the rarest of either, which a common passage is not.  Each text first meets the
+most typical one there, which joins most copies of a template, edited in places
+of their own, into one group.  Of the pairs that are left between groups, most
 pairs below the threshold are told by sketches of their sets alone, so few are
 left to compare and no similar one is missed.
 """
@@ -100,7 +102,7 @@ def _linked_groups(
     unsettled = members.join(mixed.select("key"), "key", "left_semi").select("id").distinct()
     linked = f"{fresh_dir(spark, 'links')}/linked"
     with scratch_discarded(spark):
-        pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of)
+        pairs = _pairs_by_rarest_shingles(texts.join(unsettled, "id", "left_semi"), groups, shingles_of, similar)
         _compare(pairs, texts, similar).filter("similar").write.parquet(linked)
     links = spark.read.parquet(linked).select(F.col("id").alias("a"), F.col("head").alias("b"))
     groups = connected_components(links.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
@@ -119,13 +121,19 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _pairs_by_rarest_shingles(texts: DataFrame, groups: DataFrame, shingles_of: Callable[[str], np.ndarray]) -> DataFrame:
+def _pairs_by_rarest_shingles(
+    texts: DataFrame, groups: DataFrame, shingles_of: Callable[[str], np.ndarray], similar: Callable[[str, str], bool] | None = None
+) -> DataFrame:
     """``id`` and ``head`` of all pairs that may be similar and are not in one group yet.
 
     All shingles are put in one order, from rare to frequent.  Sets of ``m`` and
     ``n`` shingles that are similar have ``s * (m + n) / (1 + s)`` in common, so
     at the first common one each has at least so many to come, and their
     sketches differ in no more places than the rest of both.
+
+    With ``similar``, each text is first compared with the most typical one that
+    it shares a shingle with.  Those that are similar are among the pairs, and
+    groups that they link count as one.
     """
     spark, path = texts.sparkSession, fresh_dir(texts.sparkSession, "shingles")
     sketched = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
@@ -146,27 +154,45 @@ def _pairs_by_rarest_shingles(texts: DataFrame, groups: DataFrame, shingles_of:
     shingles = whole.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     shared = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1"), "key")
     # Counted from the frequent end, as shingles of one text only come first and meet nobody.
-    to_come = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("times"), F.desc("key")))
-    rarest = shared.withColumn("to_come", to_come).filter(F.col("to_come") >= common(F.col("n") * (1 + SIMILARITY)))
-    rarest = rarest.join(groups, "id", "left").join(whole.select("id", *sketched), "id")
-    rarest = rarest.select("key", "id", "n", "to_come", F.coalesce("component", "id").alias("component"), *sketched)
+    frequent = Window.partitionBy("id").orderBy(F.desc("times"), F.desc("key")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A text is typical if others have much of it too.
+    rarest = shared.withColumn("to_come", F.row_number().over(frequent)).withColumn("typical", F.sum("times").over(frequent))
+    rarest = rarest.filter(F.col("to_come") >= common(F.col("n") * (1 + SIMILARITY)))
+    rarest = rarest.join(whole.select("id", *sketched), "id").select("key", "id", "n", "to_come", "typical", *sketched)
     rarest.write.parquet(f"{path}/rarest")
     rarest = spark.read.parquet(f"{path}/rarest")
-    mixed = rarest.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    longer = rarest.join(mixed.select("key"), "key", "left_semi")
+
+    def between_groups(groups: DataFrame) -> DataFrame:
+        """Rows whose shingle occurs in several groups."""
+        grouped = rarest.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        return grouped.join(mixed.select("key"), "key", "left_semi")
+
+    def meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Pairs of different groups that share a shingle and may be similar."""
+        others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "to_come", "typical", "component", *sketched)])
+        both = F.col("n") + F.col("other_n")
+        apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in sketched), F.lit(0))
+        return (
+            rows.join(others, "key")
+            .filter("component != other_component")
+            .filter(F.least("to_come", "other_to_come") >= common(both))
+            .filter(apart <= both - 2 * common(both))
+        )
+
+    if similar:
+        rows = between_groups(groups)
+        columns = F.struct("id", "n", "to_come", "typical", "component", *sketched)
+        centres = rows.groupBy("key").agg(F.max_by(columns, F.struct("typical", "id")).alias("centre")).select("key", "centre.*")
+        nearest = meeting(rows, centres).groupBy("id").agg(F.max(F.struct("other_typical", "other_id")).alias("centre"))
+        _compare(nearest.select("id", F.col("centre.other_id").alias("head")), texts, similar).filter("similar").write.parquet(f"{path}/central")
+        links = spark.read.parquet(f"{path}/central").select("id", "head")
+        groups = connected_components(links.toDF("a", "b").unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    longer = between_groups(groups)
     # The shorter set of a pair has even more in common, which leaves fewer shingles to look up.
     shorter = longer.filter(F.col("to_come") >= common(F.col("n") * 2))
-    shorter = shorter.select("key", *[F.col(c).alias(f"short_{c}") for c in ("id", "n", "to_come", "component", *sketched)])
-    both = F.col("n") + F.col("short_n")
-    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"short_{c}"))) for c in sketched), F.lit(0))
-    return (
-        longer.join(shorter, "key")
-        .filter("component != short_component and struct(short_n, short_id) < struct(n, id)")
-        .filter(F.least("to_come", "short_to_come") >= common(both))
-        .filter(apart <= both - 2 * common(both))
-        .select("id", F.col("short_id").alias("head"))
-        .distinct()
-    )
+    pairs = meeting(longer, shorter).filter("struct(other_n, other_id) < struct(n, id)").select("id", F.col("other_id").alias("head")).distinct()
+    return pairs.unionByName(links) if similar else pairs
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, similar: Callable[[str, str], bool]) -> DataFrame:

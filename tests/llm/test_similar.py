@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidflow.llm.components import connected_components
 from bidflow.llm.fingerprints import likeness, next_ids, with_fingerprint
-from bidflow.llm.lines import drop_repeated_lines, line_shingles
+from bidflow.llm.lines import drop_repeated_lines, line_shingles, similar_lines
 from bidflow.llm.near_duplicates import aligned_similarity, drop_near_duplicates, labelled_shingles, near_duplicate_groups
 from bidflow.llm.similar import _pairs_by_rarest_shingles
 
@@ -96,6 +96,23 @@ def test_pairs_below_the_threshold_are_not_compared(spark):
     assert len(far & pairs) < len(far) / 20
 
 
+def test_a_typical_line_joins_edited_copies(spark):
+    """Made-up copies of one line, each changed in places of its own: one comparison each leaves no pairs between them."""
+    words, rng, rows = text(50, 80), random.Random(51), [(0, " ".join(text(50, 80)))]
+    for i in range(1, 60):
+        own = list(words)
+        for at in rng.sample(range(80), 2):
+            own[at] = f"{'xyz'[i % 3]}{at}"
+        rows.append((i, " ".join(own)))
+    none = spark.createDataFrame([], "id long, component long")
+    pairs = _pairs_by_rarest_shingles(spark.createDataFrame(rows, "id long, text string"), none, line_shingles, similar_lines)
+    pairs = [(r.id, r.head) for r in pairs.collect()]
+    assert len(pairs) < 2 * len(rows)
+    links = [p for p in pairs if similar_lines(rows[p[0]][1], rows[p[1]][1])]
+    groups = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r.id: r.component for r in groups.collect()} == {i: 0 for i, _ in rows}
+
+
 def test_repeated_lines(spark):
     line = " ".join(text(5, 30))
     other = " ".join(text(6, 30))
