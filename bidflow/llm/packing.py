@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,8 @@ END_OF_TEXT = 1
 CAPACITY = 4096
 # Items packed together in one group.
 GROUP_ITEMS = 200_000
+# Pieces packed together while they are tokenised.
+BLOCK_BYTES = 32 << 20
 CACHED_WORDS = 300_000
 # A word of Latin letters and at most one mark after it splits into just these two.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
@@ -102,7 +104,16 @@ def token_pieces(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     piece.  A null or empty text is its end mark alone.  Null and repeated ids
     are kept; other columns are ignored.
     """
-    id_type = df.schema[id_col].dataType.simpleString()
+    rows = df.select(df[id_col].alias("id"), df[text_col].alias("text"))
+    return rows.mapInArrow(_cut(tokenizer, capacity), _piece_schema(df, id_col)).withColumnRenamed("id", id_col)
+
+
+def _piece_schema(df: DataFrame, id_col: str) -> str:
+    return f"id {df.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids binary"
+
+
+def _cut(tokenizer: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns ids and texts into pieces."""
     step = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +141,64 @@ def token_pieces(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
                     ["id", "piece", "start", "length", "ids"],
                 )
 
+    return cut
+
+
+def packed_tokens(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
+    """The rows of ``token_pieces``, each with its place: ``sequence_id`` and ``offset``, as ``pack`` gives them.
+
+    Blocks of pieces are packed in the task that tokenises them, so the token
+    ids of nearly full sequences are written once and never shuffled.  Only the
+    other sequences meet those of other blocks.
+    """
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "pieces")
+    cut = _cut(tokenizer, capacity)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, opened = [], 0, 0
+        for batch in cut(batches):
+            block.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                opened = yield from _pack_block(block, capacity, opened)
+                block, size = [], 0
+        if block:
+            yield from _pack_block(block, capacity, opened)
+
     rows = df.select(df[id_col].alias("id"), df[text_col].alias("text"))
-    schema = f"id {id_type}, piece int, start long, length long, ids binary"
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    placed = rows.mapInArrow(place, f"{_piece_schema(df, id_col)}, bin long, offset long, final boolean")
+    # Below the numbers that pack() gives.
+    sequence = F.shiftleft(F.spark_partition_id().cast("long"), 33) + F.col("bin")
+    placed.withColumn("sequence_id", sequence).drop("bin").write.parquet(path)
+    placed = spark.read.parquet(path)
+    left = placed.filter("not final").withColumnRenamed("sequence_id", "key")
+    bins = pack(left.groupBy("key").agg(F.sum("length").alias("length")), capacity)
+    bins = bins.select("key", "sequence_id", F.col("offset").alias("before"))
+    moved = left.join(bins, "key").withColumn("offset", F.col("before") + F.col("offset"))
+    columns = ["id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    return placed.filter("final").select(columns).unionByName(moved.select(columns)).withColumnRenamed("id", id_col)
+
+
+def _pack_block(block: list[pa.RecordBatch], capacity: int, opened: int) -> Generator[pa.RecordBatch, None, int]:
+    """The pieces with their places in sequences numbered from ``opened``, and whether those are nearly full; returns the next number."""
+    lengths = np.concatenate([batch.column(3).to_numpy() for batch in block])
+    bins, fills = best_fit(lengths, capacity)
+    order = np.argsort(bins, kind="stable")
+    starts = np.cumsum(lengths[order]) - lengths[order]
+    offsets = np.empty(len(bins), np.int64)
+    offsets[order] = starts - starts[np.searchsorted(bins[order], bins[order])]
+    final, at = _nearly_full(fills, capacity)[bins], 0
+    for batch in block:
+        own = slice(at, at + batch.num_rows)
+        places = [pa.array(opened + bins[own]), pa.array(offsets[own]), pa.array(final[own])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *places], [*batch.schema.names, "bin", "offset", "final"])
+        at = own.stop
+    return opened + len(fills)
+
+
+def _nearly_full(fills: np.ndarray, capacity: int) -> np.ndarray:
+    """Whether under a 256th of a sequence is free."""
+    return capacity - fills < capacity // 256
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -299,7 +365,7 @@ def _pack_group(capacity: int, last: bool) -> Callable[[pa.Table], pa.Table]:
                 "group": pa.array(np.full(len(fills), table["group"][0].as_py()), pa.int64()),
                 "bin": pa.array(np.arange(len(fills)), pa.int64()),
                 "fill": pa.array(fills),
-                "final": pa.array((capacity - fills < capacity // 256) | last),
+                "final": pa.array(_nearly_full(fills, capacity) | last),
                 "items": pa.ListArray.from_arrays(offsets, flat),
                 "offsets": pa.ListArray.from_arrays(offsets, pa.array(places)),
             }

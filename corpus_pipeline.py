@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidflow.llm.lines import drop_repeated_lines
 from bidflow.llm.near_duplicates import drop_near_duplicates
-from bidflow.llm.packing import pack, token_pieces, tokenizer_path
+from bidflow.llm.packing import packed_tokens, tokenizer_path
 from bidflow.llm.pieces import model_path
 from bidflow.llm.quality import drop_low_quality
 from bidflow.llm.substrings import drop_repeated_strings
@@ -47,11 +47,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every document and place its pieces, with their token ids, in sequences of 4096 tokens; an empty text is its end mark."""
-    path = fresh_dir(spark, "pieces")
-    token_pieces(docs, tokenizer_path()).withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
-    pieces = spark.read.parquet(path)
-    # Only lengths are packed, so that a group of items stays small.
-    return pieces.join(pack(pieces.select("key", "length")).drop("length"), "key").drop("key")
+    return packed_tokens(docs, tokenizer_path())
 
 
 STAGES = [
