@@ -153,20 +153,16 @@ def _pairs_by_rarest_shingles(
     whole = spark.read.parquet(f"{path}/all")
     shingles = whole.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     shared = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1"), "key")
-    # Counted from the frequent end, as shingles of one text only come first and meet nobody.
-    frequent = Window.partitionBy("id").orderBy(F.desc("times"), F.desc("key")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A text is typical if others have much of it too.
-    rarest = shared.withColumn("to_come", F.row_number().over(frequent)).withColumn("typical", F.sum("times").over(frequent))
-    rarest = rarest.filter(F.col("to_come") >= common(F.col("n") * (1 + SIMILARITY)))
-    rarest = rarest.join(whole.select("id", *sketched), "id").select("key", "id", "n", "to_come", "typical", *sketched)
-    rarest.write.parquet(f"{path}/rarest")
+    components = whole.select("id", *sketched).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shared = shared.select("id", "n", "times", "key").repartition("id").sortWithinPartitions("id")
+    rarest = shared.mapInArrow(_rarest, "key long, id long, n long, to_come long, typical long")
+    rarest.join(components, "id").write.parquet(f"{path}/rarest")
     rarest = spark.read.parquet(f"{path}/rarest")
 
-    def between_groups(groups: DataFrame) -> DataFrame:
+    def between_groups(rows: DataFrame) -> DataFrame:
         """Rows whose shingle occurs in several groups."""
-        grouped = rarest.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-        return grouped.join(mixed.select("key"), "key", "left_semi")
+        mixed = rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        return rows.join(mixed.select("key"), "key", "left_semi")
 
     def meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
         """Pairs of different groups that share a shingle and may be similar."""
@@ -181,20 +177,60 @@ def _pairs_by_rarest_shingles(
         )
 
     if similar:
-        rows = between_groups(groups)
         columns = F.struct("id", "n", "to_come", "typical", "component", *sketched)
-        centres = rows.groupBy("key").agg(F.max_by(columns, F.struct("typical", "id")).alias("centre")).select("key", "centre.*")
-        nearest = meeting(rows, centres).groupBy("id").agg(F.max(F.struct("other_typical", "other_id")).alias("centre"))
+        centres = rarest.groupBy("key").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.max_by(columns, F.struct("typical", "id")).alias("centre")
+        )
+        centres = centres.filter("least < most").select("key", "centre.*")
+        nearest = meeting(rarest, centres).groupBy("id").agg(F.max(F.struct("other_typical", "other_id")).alias("centre"))
         _compare(nearest.select("id", F.col("centre.other_id").alias("head")), texts, similar).filter("similar").write.parquet(f"{path}/central")
         links = spark.read.parquet(f"{path}/central").select("id", "head")
-        groups = connected_components(links.toDF("a", "b").unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-    longer = between_groups(groups)
+        # Few groups are linked, so only those are looked up.
+        own, other = components.select("id", F.col("component").alias("a")), components.select(F.col("id").alias("head"), F.col("component").alias("b"))
+        merged = connected_components(links.join(own, "id").join(other, "head").select("a", "b")).toDF("component", "merged")
+        rarest = rarest.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    longer = between_groups(rarest)
     # The shorter set of a pair has even more in common, which leaves fewer shingles to look up.
     shorter = longer.filter(F.col("to_come") >= common(F.col("n") * 2))
     pairs = meeting(longer, shorter).filter("struct(other_n, other_id) < struct(n, id)").select("id", F.col("other_id").alias("head")).distinct()
     return pairs.unionByName(links) if similar else pairs
 
 
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, ``id``, ``n``, ``times`` and ``key``, at which a similar text can be met first.
+
+    Rows come text by text.  ``to_come`` counts the text's shingles from the
+    frequent end, as shingles of one text only come first and meet nobody.
+    ``typical`` sums up how often those occur: a text is typical if others have
+    much of it too.
+    """
+    release_tool()
+    held: list[np.ndarray] = []
+
+    def chosen() -> pa.RecordBatch:
+        ids, n, times, keys = np.concatenate(held, axis=1)
+        order = np.lexsort((-keys, -times, ids))
+        ids, n, times, keys = ids[order], n[order], times[order], keys[order]
+        first = np.searchsorted(ids, ids)
+        sums = np.cumsum(times)
+        to_come, typical = np.arange(1, len(ids) + 1) - first, sums - (sums - times)[first]
+        stay = to_come >= np.ceil(n * SIMILARITY - 1e-6)
+        return pa.RecordBatch.from_arrays([pa.array(c[stay]) for c in (keys, ids, n, to_come, typical)], ["key", "id", "n", "to_come", "typical"])
+
+    for batch in batches:
+        rows = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
+        # The last text may go on in the next batch.
+        last = int(np.searchsorted(rows[0], rows[0][-1:])[0]) if batch.num_rows else 0
+        if last or (held and batch.num_rows and held[-1][0, -1] != rows[0, 0]):
+            held.append(rows[:, :last])
+            yield chosen()
+            held = []
+        if batch.num_rows:
+            held.append(rows[:, last:])
+    if held:
+        yield chosen()
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, similar: Callable[[str, str], bool]) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_tool()

@@ -5,13 +5,14 @@ from __future__ import annotations
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bidflow.llm.components import connected_components
 from bidflow.llm.fingerprints import likeness, next_ids, with_fingerprint
 from bidflow.llm.lines import drop_repeated_lines, line_shingles, similar_lines
 from bidflow.llm.near_duplicates import aligned_similarity, drop_near_duplicates, labelled_shingles, near_duplicate_groups
-from bidflow.llm.similar import _pairs_by_rarest_shingles
+from bidflow.llm.similar import _pairs_by_rarest_shingles, _rarest
 
 
 def text(seed: int, words: int) -> list[str]:
@@ -113,6 +114,20 @@ def test_a_typical_line_joins_edited_copies(spark):
     assert {r.id: r.component for r in groups.collect()} == {i: 0 for i, _ in rows}
 
 
+def test_rarest_shingles_of_texts_that_go_over_batches():
+    """Made-up counts: wherever batches end, each text keeps the same fifth of its shingles, and those that are more frequent count as to come."""
+    rng, rows, expected = random.Random(61), [], set()
+    for i, n in enumerate([1, 40, 7, 300, 5]):
+        own = [(rng.randint(2, 9), key) for key in rng.sample(range(-1000, 1000), n)]
+        rows += [(i, n, times, key) for times, key in own]
+        own.sort(reverse=True)
+        expected |= {(key, i, n, at + 1, sum(t for t, _ in own[: at + 1])) for at, (_, key) in enumerate(own) if 10 * (at + 1) >= 8 * n}
+    table = pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "n", "times", "key"])
+    for size in (1, 41, 48, 1000):
+        got = [tuple(r.values()) for batch in _rarest(iter(table.to_batches(size))) for r in batch.to_pylist()]
+        assert len(got) == len(expected) and set(got) == expected
+
+
 def test_repeated_lines(spark):
     line = " ".join(text(5, 30))
     other = " ".join(text(6, 30))
